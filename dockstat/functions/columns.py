@@ -42,6 +42,45 @@ def bike_type_elements(types_text: Column) -> Column:
     return F.from_json(types_text, "array<string>")
 
 
+# The feed's two usual shapes of the bike-types list, matched on the raw text
+# by one pattern: [{"mechanical":M,"ebike":E}] and [{"mechanical":M},{"ebike":E}],
+# with JSON whitespace between tokens and M, E JSON integers.
+_WS = "[ \\t\\r\\n]*"
+_INT = "(-?(?:0|[1-9][0-9]*))"
+USUAL_SHAPES = (
+    f'^{_WS}\\[{_WS}\\{{{_WS}"mechanical"{_WS}:{_WS}{_INT}{_WS}'
+    f'(?:,|\\}}{_WS},{_WS}\\{{){_WS}"ebike"{_WS}:{_WS}{_INT}{_WS}\\}}{_WS}\\]{_WS}$'
+)
+
+
+def usual_shape_pair(types_text: Column) -> Column:
+    """``"M,E"`` when the text has one of the two usual shapes, else the text itself.
+
+    One regular-expression pass per row; compute it in its own column so
+    both counts reuse it.
+    """
+    return F.regexp_replace(types_text, USUAL_SHAPES, "$1,$2")
+
+
+def bike_type_counts(types_text: Column, pair: Column) -> tuple[Column, Column]:
+    """Mechanical and electric bike counts from the bike-types JSON text.
+
+    Each count sums, over the objects of the JSON array, their JSON-integer
+    ``mechanical`` (or ``ebike``) values; other value types and absent keys
+    add 0, and text that is not a JSON array gives 0 and 0. ``pair`` is
+    :func:`usual_shape_pair` of the same text: the two usual shapes and the
+    empty list are read from it, and only other texts are parsed as JSON.
+    """
+    t = types_text
+    matched = pair != t
+    out = []
+    for index, key in ((0, "mechanical"), (1, "ebike")):
+        fast = F.coalesce(F.split(pair, ",").getItem(index).try_cast("int"), F.lit(0))
+        general = json_int_sum(bike_type_elements(t), key)
+        out.append(F.when(t == "[]", F.lit(0)).when(matched, fast).otherwise(general))
+    return out[0], out[1]
+
+
 def rate(part: Column, total: Column) -> Column:
     """``part / total`` when ``total > 0``, else 0.0."""
     return F.when(total > 0, F.try_divide(part.cast("double"), total)).otherwise(F.lit(0.0))

@@ -44,14 +44,13 @@ def status_to_fact(raw: DataFrame, passthrough=()) -> DataFrame:
     that total is 0. ``passthrough`` columns of ``raw`` are appended unchanged
     (for example the load batch of each row).
     """
-    with_types = raw.withColumn(
-        "_types", C.bike_type_elements(F.col("num_bikes_available_types"))
-    )
+    raw = raw.withColumn("_pair", C.usual_shape_pair(F.col("num_bikes_available_types")))
+    mechanical, electric = C.bike_type_counts(F.col("num_bikes_available_types"), F.col("_pair"))
     bikes = F.col("num_bikes_available")
     docks = F.col("num_docks_available")
     total = bikes + docks
     cal = calendar_columns(F.col("last_reported"))
-    return with_types.select(
+    return raw.select(
         F.col("station_id"),
         cal["measurement_time"].alias("measurement_time"),
         cal["measurement_date"].alias("measurement_date"),
@@ -59,8 +58,8 @@ def status_to_fact(raw: DataFrame, passthrough=()) -> DataFrame:
         cal["day_of_week"].alias("day_of_week"),
         cal["is_weekend"].alias("is_weekend"),
         bikes.alias("num_bikes_available"),
-        C.json_int_sum(F.col("_types"), "mechanical").alias("num_bikes_mechanical"),
-        C.json_int_sum(F.col("_types"), "ebike").alias("num_bikes_electric"),
+        mechanical.alias("num_bikes_mechanical"),
+        electric.alias("num_bikes_electric"),
         docks.alias("num_docks_available"),
         total.alias("num_docks_total"),
         C.rate(bikes, total).alias("occupancy_rate"),

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dockstat import schemas
 from dockstat.operators.dimensions import build_dim_stations
 from dockstat.operators.facts import status_to_fact
-from dockstat.sources.tables import append_table, new_work_dir, read_table, replace_table
+from dockstat.sources.tables import append_table, new_work_dir, read_table, replace_table, spread_small_scan
 
 # Reporting instants used when a job is given none: the end of the loaded
 # week for table rebuilds, and an evening inside it for live checks.
@@ -18,7 +18,8 @@ RETENTION_TIME = "2024-09-05 00:00:00"
 
 
 def raw_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "raw_station_status")
+    """The raw status table, spread over all cores when its scan is too coarse (see below)."""
+    return spread_small_scan(read_table(spark, data_dir, "raw_station_status"))
 
 
 def raw_info(spark: SparkSession, data_dir: str) -> DataFrame:
