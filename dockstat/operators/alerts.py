@@ -36,6 +36,12 @@ def alert_states(true_rows: DataFrame, hold_seconds: int, step_seconds: int = 15
     )
 
 
+def series_or(left: DataFrame, right: DataFrame, keys=("ts", "_k")) -> DataFrame:
+    """All series of ``left``, plus those of ``right`` with no match in ``left`` on ``keys``."""
+    keys = list(keys)
+    return left.unionByName(right.join(left.select(*keys), keys, "left_anti"))
+
+
 def _rate_equals_zero(samples: DataFrame, metric: str, status: str | None, range_seconds: int, step_seconds: int) -> DataFrame:
     rates = counter_rate(samples, range_seconds, step_seconds, metrics=[metric], bounds=evaluation_bounds(samples))
     if status is not None:
@@ -73,8 +79,7 @@ def alert_api_down(samples: DataFrame, hold_seconds: int = 300, range_seconds: i
     rates = counter_rate(samples, range_seconds, step_seconds, metrics=[calls, errors], bounds=evaluation_bounds(samples))
     left = rates.filter((F.col("metric") == calls) & (F.col("rate") == 0)).select("ts", "labels", "_k")
     right = rates.filter((F.col("metric") == errors) & (F.col("rate") > 0)).select("ts", "labels", "_k")
-    union = left.unionByName(right.join(left.select("ts", "_k"), ["ts", "_k"], "left_anti"))
-    return alert_states(union, hold_seconds, step_seconds)
+    return alert_states(series_or(left, right), hold_seconds, step_seconds)
 
 
 # The four alerts with their severities, in dashboard order.

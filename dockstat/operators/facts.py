@@ -101,6 +101,18 @@ def since_days(df: DataFrame, date_col: str, days: int, as_of, time_col: str | N
     return out
 
 
+def apply_retention(df: DataFrame, date_col: str, as_of, months: int = 6) -> DataFrame:
+    """Rows still inside a retention of ``months`` at ``as_of``.
+
+    A row is kept while ``date + months`` (a day past the month's end clamps
+    to its last day), at midnight UTC, is later than ``as_of``. On a table
+    partitioned by ``date_col`` the filter prunes whole partitions.
+    """
+    end = to_epoch_seconds(as_of)
+    expires = F.unix_date(F.add_months(F.col(date_col), months)).cast("long") * 86400
+    return df.filter(expires > F.lit(end))
+
+
 def pick_per_key(df: DataFrame, keys: list[str], order: list[str], columns: list[str], largest: bool) -> DataFrame:
     """One row per key: the row whose ``order`` columns, then ``columns``, compare largest or smallest.
 

@@ -143,12 +143,10 @@ def apply_retention_job(spark: SparkSession, data_dir: str, as_of=RETENTION_TIME
     A row is kept while ``ingestion_date + months`` (clamped to the month's
     end) at midnight is later than ``as_of``. The stored raw and fact tables
     are partitioned by date, so expiry drops whole date partitions
-    (see :func:`dockstat.sources.tables.drop_expired_partitions`).
+    and the library never deletes them: expired partitions are simply not
+    read, and storage lifecycle rules remove them.
     """
-    end = to_epoch_seconds(as_of)
-    raw = raw_status(spark, data_dir)
-    expires = F.unix_date(F.add_months(F.col("ingestion_date"), months)).cast("long") * 86400
-    return raw.filter(expires > F.lit(end))
+    return Fa.apply_retention(raw_status(spark, data_dir), "ingestion_date", as_of, months)
 
 
 def keep_latest_info_job(spark: SparkSession, data_dir: str) -> DataFrame:

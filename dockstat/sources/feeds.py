@@ -138,9 +138,13 @@ def _entries(validated: DataFrame, kind: str, entry_schema: str) -> DataFrame:
     ).withColumn("_e", F.from_json("_entry", entry_schema))
 
 
+def drop_missing_ids(df: DataFrame, id_col: str = "station_id") -> DataFrame:
+    """Drop rows whose station id (declared as text, so numbers arrive as text) is missing, NULL or empty."""
+    return df.filter(F.col(id_col).isNotNull() & (F.col(id_col) != ""))
+
+
 def _present_id(df: DataFrame) -> DataFrame:
-    """Drop entries with a missing, NULL or empty station id."""
-    return df.filter(F.col("_e.station_id").isNotNull() & (F.col("_e.station_id") != ""))
+    return drop_missing_ids(df, "_e.station_id")
 
 
 def explode_status_feed(validated: DataFrame) -> DataFrame:

@@ -9,9 +9,11 @@ aggregate (batch) or a watermarked state store (streaming).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockstat import schemas
+
 from dockstat.functions import columns as C
 from dockstat.functions.timeutil import utc_date
 from dockstat.sources.feeds import is_json_object, is_json_value
@@ -32,6 +34,41 @@ INFO_VALUE = (
 )
 
 
+def write_messages(messages: DataFrame, path: str | None = None, kafka_servers: str | None = None, options: dict | None = None) -> None:
+    """Publish ``(topic, key, value)`` messages to a broker, or to a folder in the message schema.
+
+    With ``kafka_servers`` the rows go to the Kafka sink (each row's
+    ``topic`` column picks its topic; the key decides the partition, so one
+    station keeps one partition); producer settings such as
+    ``kafka.acks=all`` pass through ``options``. Otherwise the messages are
+    written as Parquet partitioned by topic and clustered by key.
+    """
+    if kafka_servers:
+        writer = messages.select("topic", "key", "value").write.format("kafka").option("kafka.bootstrap.servers", kafka_servers)
+        for k, v in (options or {}).items():
+            writer = writer.option(k, v)
+        writer.save()
+        return
+    messages.repartition("topic", "key").write.mode("append").partitionBy("topic").parquet(path)
+
+
+def read_messages(spark: SparkSession, source: str, topics=LOADED_TOPICS, streaming: bool = True, kafka_servers: str | None = None, options: dict | None = None) -> DataFrame:
+    """Read broker messages from the earliest offset, or a folder in the message schema.
+
+    Returns the broker frame ``topic, partition, offset, key, value, timestamp``.
+    """
+    reader = spark.readStream if streaming else spark.read
+    if kafka_servers:
+        r = (
+            reader.format("kafka").option("kafka.bootstrap.servers", kafka_servers)
+            .option("subscribe", ",".join(topics)).option("startingOffsets", "earliest")
+        )
+        for k, v in (options or {}).items():
+            r = r.option(k, v)
+        return r.load().select(*[c for c in schemas.FEED_MESSAGES.fieldNames()])
+    return reader.schema(schemas.FEED_MESSAGES).parquet(source)
+
+
 def _json_fragment(text: Column) -> Column:
     """``text`` itself when it is one JSON value, else ``text`` as a JSON string."""
     quoted = F.regexp_extract(F.to_json(F.struct(text.alias("x"))), '^\\{"x":(.*)\\}$', 1)

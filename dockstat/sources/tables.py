@@ -56,6 +56,21 @@ def register_tables(spark: SparkSession, root: str, names=None) -> list[str]:
     for name in names or schemas.TABLES:
         read_table(spark, root, name).createOrReplaceTempView(name)
         done.append(name)
+    if "raw_station_status" in done:
+        # The two debug views over raw status: rows and stations per day, latest ingestion per station.
+        spark.sql(
+            "CREATE OR REPLACE TEMP VIEW v_status_count_by_day AS "
+            "SELECT date_from_unix_date(CAST(floor(ingestion_timestamp / 86400) AS INT)) AS date, "
+            "count(*) AS nb_lignes, count(DISTINCT station_id) AS nb_stations_distinctes "
+            "FROM raw_station_status GROUP BY 1 ORDER BY 1 DESC"
+        )
+        spark.sql(
+            "CREATE OR REPLACE TEMP VIEW v_latest_ingestion AS "
+            "SELECT station_id, max(ingestion_timestamp) AS derniere_mise_a_jour, "
+            "timestamp_seconds(max(ingestion_timestamp)) AS derniere_mise_a_jour_readable "
+            "FROM raw_station_status GROUP BY station_id"
+        )
+        done += ["v_status_count_by_day", "v_latest_ingestion"]
     return done
 
 

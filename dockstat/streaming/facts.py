@@ -54,6 +54,17 @@ def start_hourly_stream(raw_stream: DataFrame, partials_path: str, hourly_path:
     return run(writer, checkpoint, trigger)
 
 
+def hourly_stats_windowed(fact_stream: DataFrame, watermark: str = "2 hours", as_of=A.DEFAULT_AS_OF) -> DataFrame:
+    """Hourly statistics as a watermarked streaming aggregation over tumbling UTC hours.
+
+    The alternative to :func:`start_hourly_stream` when readings later than
+    ``watermark`` may be dropped: state is bounded by the open hours, and
+    append mode emits each hour once the watermark passes its end. Columns
+    as in :func:`dockstat.operators.aggregates.hourly_stats`.
+    """
+    return A.hourly_stats(fact_stream.withWatermark("measurement_time", watermark), as_of)
+
+
 def start_dedup_stream(raw_stream: DataFrame, out_path: str, checkpoint: str, trigger=None):
     """Keep one fact per ``(station_id, last_reported)`` as facts stream in, late rows included.
 
