@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dockstat.sources.tables import ensure_checkpoint_dir
+
 # Rows a dimension may have and still be broadcast. Station dimensions hold
 # thousands of rows; zones tables hold tens.
 MAX_BROADCAST_ROWS = 1_000_000
@@ -19,11 +21,15 @@ MAX_BROADCAST_ROWS = 1_000_000
 def small_side(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
 
-    The count runs one small job over the dimension only.
+    A derived dimension is first materialised with a reliable checkpoint in
+    the cluster's shared checkpoint folder, so it is computed once: the
+    size check reads the stored rows and the join reuses them.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    ensure_checkpoint_dir(df.sparkSession)
+    stored = df.checkpoint(eager=True)
+    if stored.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(stored)
+    return stored
 
 
 def join_small(large: DataFrame, small: DataFrame, on, how: str = "left", max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:

@@ -229,23 +229,44 @@ def temporal_profile(fact: DataFrame) -> DataFrame:
     )
 
 
-def zone_demand(fact: DataFrame, rotations: DataFrame, dim: DataFrame, cell_deg: float = 0.01) -> DataFrame:
+def _station_totals(fact: DataFrame) -> DataFrame:
+    """Per station, from one pass of hour chunks: readings, empty readings, bike-type sums and drops."""
+    chunks = sequences.with_boundary_changes(
+        sequences.chunk_changes(
+            fact, SECONDS_PER_HOUR,
+            extra_aggs=[
+                F.sum("is_empty").cast("long").alias("n_empty"),
+                F.sum("num_bikes_mechanical").cast("long").alias("sum_m"),
+                F.sum("num_bikes_electric").cast("long").alias("sum_e"),
+            ],
+            extra_cols=["is_empty"],
+        )
+    )
+    return chunks.groupBy("station_id").agg(
+        F.sum("n").alias("_n"),
+        F.sum("n_empty").alias("_empty"),
+        F.sum("sum_e").alias("_e"),
+        F.sum(F.col("sum_m") + F.col("sum_e")).alias("_t"),
+        F.sum(F.col("drop_b") + F.col("bdrop_b")).alias("_dep"),
+        F.sum(F.col("drop_e") + F.col("bdrop_e")).alias("_de"),
+        F.sum(F.col("drop_m") + F.col("bdrop_m") + F.col("drop_e") + F.col("bdrop_e")).alias("_dt"),
+    )
+
+
+def zone_demand(fact: DataFrame, dim: DataFrame, cell_deg: float = 0.01) -> DataFrame:
     """Estimated departures and share of empty readings per latitude/longitude grid cell.
 
-    Per-station totals are aggregated first; only those (one row per
-    station) meet the current dimension rows, so the grid roll-up is small.
-    Stations without a current dimension row are left out.
+    Per-station totals come from one pass over the facts (the hour chunks
+    that also give rotations); only those, one row per station, meet the
+    current dimension rows, so the grid roll-up is small. Stations without
+    a current dimension row are left out.
     """
-    per_station = fact.groupBy("station_id").agg(
-        F.sum("is_empty").cast("long").alias("_empty"), F.count(F.lit(1)).alias("_n")
-    )
-    departures = rotations.groupBy("station_id").agg(F.sum("rotations").cast("long").alias("_dep"))
     pos = current_stations(dim).select(
         "station_id",
         F.floor(F.col("lat") / F.lit(float(cell_deg))).cast("long").alias("cell_lat"),
         F.floor(F.col("lon") / F.lit(float(cell_deg))).cast("long").alias("cell_lon"),
     )
-    joined = per_station.join(departures, "station_id", "left").join(pos, "station_id", "inner")
+    joined = _station_totals(fact).join(pos, "station_id", "inner")
     return joined.groupBy("cell_lat", "cell_lon").agg(
         F.count(F.lit(1)).alias("stations"),
         F.coalesce(F.sum("_dep"), F.lit(0)).cast("long").alias("departures"),
@@ -253,18 +274,10 @@ def zone_demand(fact: DataFrame, rotations: DataFrame, dim: DataFrame, cell_deg:
     )
 
 
-def bike_type_mix(fact: DataFrame, rotations: DataFrame) -> DataFrame:
-    """Electric share of available bikes and of estimated departures per station."""
-    avail = fact.groupBy("station_id").agg(
-        F.sum("num_bikes_electric").cast("long").alias("_e"),
-        F.sum(F.col("num_bikes_mechanical") + F.col("num_bikes_electric")).cast("long").alias("_t"),
-    )
-    dep = rotations.groupBy("station_id").agg(
-        F.sum("rotations_electric").cast("long").alias("_de"),
-        F.sum(F.col("rotations_mechanical") + F.col("rotations_electric")).cast("long").alias("_dt"),
-    )
-    j = avail.join(dep, "station_id", "left")
-    return j.select(
+def bike_type_mix(fact: DataFrame) -> DataFrame:
+    """Electric share of available bikes and of estimated departures per station (one pass)."""
+    t = _station_totals(fact)
+    return t.select(
         "station_id",
         F.when(F.col("_t") != 0, F.col("_e") / F.col("_t")).alias("electric_share_available"),
         F.when(F.col("_dt") != 0, F.col("_de") / F.col("_dt")).alias("electric_share_departures"),

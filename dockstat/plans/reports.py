@@ -171,8 +171,7 @@ def temporal_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_demand_job(spark: SparkSession, data_dir: str, cell_deg: float = 0.01) -> DataFrame:
     """Estimated departures and empty share per grid cell."""
-    fact = facts(spark, data_dir)
-    return R.zone_demand(fact, sequences.estimated_rotations(fact), dimension(spark, data_dir), cell_deg)
+    return R.zone_demand(facts(spark, data_dir), dimension(spark, data_dir), cell_deg)
 
 
 def net_flow_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,8 +181,7 @@ def net_flow_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bike_type_mix_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Electric share of available bikes and of departures per station."""
-    fact = facts(spark, data_dir)
-    return R.bike_type_mix(fact, sequences.estimated_rotations(fact))
+    return R.bike_type_mix(facts(spark, data_dir))
 
 
 def approx_stations_per_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
