@@ -61,15 +61,16 @@ def encode_feed_messages_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Producer job: accepted documents exploded into keyed JSON messages for both topics.
 
     Messages are written to a folder in the message schema, partitioned by
-    topic and hash-partitioned by key within it, so one station's messages
-    always land in one partition (the broker's keyed partitioning).
+    topic and sorted by key (station id) within each file; with a broker,
+    :func:`dockstat.sources.messages.write_messages` publishes them keyed by
+    station, so one station keeps one partition.
     """
     validated = Fd.validate_feed(_snapshots(spark, data_dir))
     status = M.encode_messages(Fd.explode_status_feed(validated), M.STATUS_TOPIC, STATUS_FIELDS, ["num_bikes_available_types"])
     info = M.encode_messages(Fd.explode_info_feed(validated), M.INFO_TOPIC, INFO_FIELDS, ["rental_methods"])
     out = status.unionByName(info)
     path = new_work_dir(spark, "feed_messages_out")
-    out.repartition("topic", "key").write.mode("overwrite").partitionBy("topic").parquet(path)
+    M.write_messages(out, path)
     return read_back(spark, path, ["topic", "key", "value"], out.schema)
 
 

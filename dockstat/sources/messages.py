@@ -38,10 +38,11 @@ def write_messages(messages: DataFrame, path: str | None = None, kafka_servers:
     """Publish ``(topic, key, value)`` messages to a broker, or to a folder in the message schema.
 
     With ``kafka_servers`` the rows go to the Kafka sink (each row's
-    ``topic`` column picks its topic; the key decides the partition, so one
-    station keeps one partition); producer settings such as
+    ``topic`` column picks its topic; the broker's partitioner hashes the
+    key, so one station keeps one partition); producer settings such as
     ``kafka.acks=all`` pass through ``options``. Otherwise the messages are
-    written as Parquet partitioned by topic and clustered by key.
+    written as Parquet partitioned by topic, rebalanced so a busy station
+    does not fill one task, and sorted by key within each file.
     """
     if kafka_servers:
         writer = messages.select("topic", "key", "value").write.format("kafka").option("kafka.bootstrap.servers", kafka_servers)
@@ -49,7 +50,7 @@ def write_messages(messages: DataFrame, path: str | None = None, kafka_servers:
             writer = writer.option(k, v)
         writer.save()
         return
-    messages.repartition("topic", "key").write.mode("append").partitionBy("topic").parquet(path)
+    messages.hint("rebalance", "topic").sortWithinPartitions("topic", "key").write.mode("append").partitionBy("topic").parquet(path)
 
 
 def read_messages(spark: SparkSession, source: str, topics=LOADED_TOPICS, streaming: bool = True, kafka_servers: str | None = None, options: dict | None = None) -> DataFrame:

@@ -103,12 +103,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def append_table(df: DataFrame, path: str, partition_col: str, sort_cols: list[str]) -> None:
     """Append rows to a table partitioned by a date column, clustered by ``sort_cols``.
 
-    Rows are shuffled on the partition column so each task writes few files,
-    and sorted within each task so Parquet min/max statistics prune scans on
-    station and time.
+    Rows are rebalanced on the partition column: adaptive execution splits a
+    date holding too many rows into advisory-sized tasks and merges small
+    ones, so files come out evenly sized however skewed the dates are. Each
+    task sorts its rows so Parquet min/max statistics prune scans on station
+    and time.
     """
     (
-        df.repartition(partition_col)
+        df.hint("rebalance", partition_col)
         .sortWithinPartitions(partition_col, *sort_cols)
         .write.mode("append")
         .partitionBy(partition_col)
@@ -117,9 +119,12 @@ def append_table(df: DataFrame, path: str, partition_col: str, sort_cols: list[s
 
 
 def replace_partitions(df: DataFrame, path: str, partition_col: str, sort_cols: list[str]) -> None:
-    """Overwrite only the partitions present in ``df``; other partitions stay untouched."""
+    """Overwrite only the partitions present in ``df``; other partitions stay untouched.
+
+    Rows are rebalanced and sorted as in :func:`append_table`.
+    """
     (
-        df.repartition(partition_col)
+        df.hint("rebalance", partition_col)
         .sortWithinPartitions(partition_col, *sort_cols)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
