@@ -80,11 +80,18 @@ def decode_route_messages_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_messages(messages: DataFrame, spark: SparkSession, label: str, topic: str, convert, schema) -> DataFrame:
-    """Load one topic's messages once each into a raw table; quarantine undecodable ones."""
-    unique = M.distinct_messages(messages.filter(messages["topic"] == topic))
-    replace_table(M.quarantine(unique, topic), new_work_dir(spark, f"{label}_quarantine"))
-    path = new_work_dir(spark, label)
-    append_table(convert(unique), path, "ingestion_date", ["station_id", "ingestion_timestamp"])
+    """Load one topic's messages once each into a raw table; quarantine undecodable ones.
+
+    The de-duplicated messages feed both outputs, so they are kept (memory,
+    spilling to disk) for the two writes instead of being de-duplicated twice.
+    """
+    unique = M.distinct_messages(messages.filter(messages["topic"] == topic)).persist()
+    try:
+        replace_table(M.quarantine(unique, topic), new_work_dir(spark, f"{label}_quarantine"))
+        path = new_work_dir(spark, label)
+        append_table(convert(unique), path, "ingestion_date", ["station_id", "ingestion_timestamp"])
+    finally:
+        unique.unpersist()
     return read_back(spark, path, schema.fieldNames(), schema)
 
 
