@@ -34,19 +34,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it yields fewer partitions than the cluster has slots.
-
-    A table stored as one large row group is read by a single task; the
-    per-row JSON parsing that follows would then run on one core. Large
-    tables already split into many partitions, so this is a no-op for them.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
 def register_tables(spark: SparkSession, root: str, names=None) -> list[str]:
     """Declare the tables of a data folder as temporary views, so SQL can scan them.
 
