@@ -8,7 +8,7 @@ values. A series is a metric name plus its exact label set.
 edge extrapolation. Each sample is fanned out to the evaluation times whose
 range contains it (range / step of them), so the rate at every time is one
 grouped aggregate; a sample's predecessor, needed to detect counter resets,
-comes from one window per series over time-ordered samples.
+comes from a window per series and day (see :func:`with_previous_sample`).
 """
 
 from __future__ import annotations
@@ -127,6 +127,34 @@ def evaluation_bounds(samples: DataFrame) -> tuple[Column, Column]:
     return bounds.agg(F.min("u")).scalar(), bounds.agg(F.max("u")).scalar()
 
 
+DAY_MICROS = 86400 * MICROS
+
+
+def with_previous_sample(pts: DataFrame) -> DataFrame:
+    """Add each sample's predecessor in its series (``_pu`` time, ``_pv`` value), NULL for the first.
+
+    Samples are ordered by time, then value. The window runs per series and
+    UTC day, so one busy series never gathers all its samples in one task;
+    a day's first sample takes the last sample of the series' previous day
+    with samples, found by a lag over the small per-day table and joined on
+    the same keys as the window (no further shuffle of the samples).
+    """
+    keys = ["metric", "_k", "_day"]
+    days = pts.withColumn("_day", F.floor(F.col("_u") / DAY_MICROS).cast("long"))
+    w = Window.partitionBy(*keys).orderBy("_u", "value")
+    inner = days.withColumn("_pu", F.lag("_u").over(w)).withColumn("_pv", F.lag("value").over(w))
+    last = days.groupBy(*keys).agg(F.max(F.struct("_u", "value")).alias("_last"))
+    wd = Window.partitionBy("metric", "_k").orderBy("_day")
+    prev_day = last.select(*keys, F.lag("_last").over(wd).alias("_prev"))
+    joined = inner.join(prev_day, keys, "left")
+    first = F.col("_pu").isNull()
+    return joined.select(
+        "metric", "_k", "_u", "value",
+        F.when(first, F.col("_prev._u")).otherwise(F.col("_pu")).alias("_pu"),
+        F.when(first, F.col("_prev.value")).otherwise(F.col("_pv")).alias("_pv"),
+    )
+
+
 def counter_rate(
     samples: DataFrame,
     range_seconds: int = 300,
@@ -154,13 +182,11 @@ def counter_rate(
     pts = series.select(
         "metric", label_key(F.col("labels")).alias("_k"), F.unix_micros("ts").alias("_u"), "value"
     ).dropDuplicates(["metric", "_k", "_u", "value"])
-    w = Window.partitionBy("metric", "_k").orderBy("_u", "value")
-    prev_v = F.lag("value").over(w)
-    prev_u = F.lag("_u").over(w)
+    pts = with_previous_sample(pts)
     pts = pts.select(
         "metric", "_k", "_u", "value",
-        prev_u.alias("_pu"),
-        F.when(F.col("value") < prev_v, prev_v).otherwise(F.lit(0.0)).alias("_reset"),
+        F.col("_pu"),
+        F.when(F.col("value") < F.col("_pv"), F.col("_pv")).otherwise(F.lit(0.0)).alias("_reset"),
     )
     first_t = F.greatest(F.col("_u"), lo_all)
     last_t = F.least(F.col("_u") + rng, hi_all)

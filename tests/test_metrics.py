@@ -101,3 +101,38 @@ def test_counter_series_is_cumulative(spark):
     events = spark.createDataFrame(rows, METRIC_SAMPLES)
     got = sorted((r["ts"], r["value"]) for r in Me.counter_series(events, 60).collect())
     assert [v for _, v in got] == [3.0, 10.0, 11.0]
+
+
+def test_rate_across_midnight_matches_plain_python(spark):
+    import random
+
+    from dockstat.streaming.alerts import rate_at
+
+    rng = random.Random(7)
+    start = dt.datetime(2024, 3, 9, 23, 50, 0, tzinfo=dt.timezone.utc)
+    rows, value = [], 0.0
+    for i in range(160):
+        ts = start + dt.timedelta(seconds=10 * i + rng.choice([0, 0, 3]))
+        if rng.random() < 0.05:
+            value = rng.choice([0.0, 2.0])  # counter reset
+        else:
+            value += rng.choice([0.0, 1.0, 5.0])
+        if rng.random() < 0.1:
+            continue  # missed scrape
+        rows.append((ts, "x_total", {"instance": "i"}, value))
+        if rng.random() < 0.05:
+            rows.append((ts, "x_total", {"instance": "i"}, value))  # exact repeat
+    df = spark.createDataFrame(rows, METRIC_SAMPLES)
+    got = {r["ts"].replace(tzinfo=dt.timezone.utc): r["rate"] for r in Me.counter_rate(df, 120, 15).collect()}
+    pts = sorted({(int(ts.timestamp() * 1e6), v) for ts, _, _, v in rows})
+    lo, hi = pts[0][0], pts[-1][0]
+    t = -(-lo // 15_000_000) * 15_000_000
+    expect = {}
+    while t <= hi:
+        r = rate_at(pts, t, 120_000_000)
+        if r is not None:
+            expect[dt.datetime.fromtimestamp(t / 1e6, tz=dt.timezone.utc)] = r
+        t += 15_000_000
+    assert got.keys() == expect.keys()
+    for k in got:
+        assert got[k] == pytest.approx(expect[k])
