@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockstat import schemas
-from dockstat.functions.timeutil import utc_date
+from dockstat.functions.timeutil import utc_date, utc_hour
 from dockstat.operators import aggregates as A
 from dockstat.operators import facts as Fa
 from dockstat.streaming.runner import batch_partition, run, write_batch
@@ -29,26 +29,36 @@ def start_hourly_stream(raw_stream: DataFrame, partials_path: str, hourly_path:
     """Keep the hourly table current, including late readings for old hours.
 
     Each micro-batch is aggregated into mergeable partials (value counts
-    for the exact median) stored under ``(date, batch_id)``; then only the
-    dates the batch touched are re-merged from all their partials and their
-    hourly partitions replaced. A replayed batch overwrites its own partials,
-    so the result is the same after any restart.
+    for the exact median) stored under ``(date, hour, batch_id)``; then only
+    the hours the batch touched are re-merged from all their partials, and
+    only their ``(date, hour)`` partitions of the hourly table are replaced.
+    The work per batch is bounded by the hours it touches, not by how much
+    of the day has passed. A replayed batch overwrites its own partials, so
+    the result is the same after any restart.
     """
     spark = raw_stream.sparkSession
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        partials = A.hourly_partials(Fa.status_to_fact(batch)).withColumn("date", utc_date(F.col("hour_epoch")))
+        partials = (
+            A.hourly_partials(Fa.status_to_fact(batch))
+            .withColumn("date", utc_date(F.col("hour_epoch")))
+            .withColumn("hour", utc_hour(F.col("hour_epoch")))
+        )
         partials = batch_partition(partials, batch_id).persist()
         try:
-            dates = [r["date"] for r in partials.select("date").distinct().collect()]
-            if not dates:
+            touched = [(r["date"], r["hour"]) for r in partials.select("date", "hour").distinct().collect()]
+            if not touched:
                 return
-            write_batch(partials, partials_path, ["date", "batch_id"], ["station_id", "hour_epoch"])
+            write_batch(partials, partials_path, ["date", "hour", "batch_id"], ["station_id", "hour_epoch"])
         finally:
             partials.unpersist()
-        stored = spark.read.parquet(partials_path).filter(F.col("date").isin(dates))
-        hourly = A.merge_hourly_partials(stored.drop("date", "batch_id"), as_of)
-        write_batch(hourly, hourly_path, ["date"], ["station_id", "hour_timestamp"])
+        hours = None
+        for d, h in touched:
+            cond = (F.col("date") == F.lit(d)) & (F.col("hour") == F.lit(h))
+            hours = cond if hours is None else hours | cond
+        stored = spark.read.parquet(partials_path).filter(hours)
+        hourly = A.merge_hourly_partials(stored.drop("date", "hour", "batch_id"), as_of)
+        write_batch(hourly, hourly_path, ["date", "hour"], ["station_id", "hour_timestamp"])
 
     writer = raw_stream.writeStream.foreachBatch(each_batch)
     return run(writer, checkpoint, trigger)
