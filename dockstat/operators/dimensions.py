@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from dockstat.functions import columns as C
 from dockstat.functions.timeutil import to_epoch_seconds, ts_lit
 from dockstat.operators.facts import pick_per_key
-from dockstat.operators.joins import join_small, join_small_on, small_side
+from dockstat.operators.joins import fits_broadcast, join_small, join_small_on
 from dockstat.schemas import DIM_STATIONS, INFO_COLUMNS
 
 OPEN_END = "2099-12-31 00:00:00"
@@ -142,15 +142,19 @@ def capacity_rates(fact: DataFrame, dim: DataFrame) -> DataFrame:
     )
 
 
-def assign_zones(dim: DataFrame, zones: DataFrame) -> DataFrame:
+def assign_zones(dim: DataFrame, zones: DataFrame, cell_deg: float = 0.05, max_broadcast_rows: int = 100_000) -> DataFrame:
     """District and quarter of each current station from caller-supplied bounding boxes.
 
     A box contains a station when ``lat_min <= lat <= lat_max`` and
     ``lon_min <= lon <= lon_max``; boxes with a NULL bound or an inverted
     range contain nothing. The smallest containing box wins, then the
-    smallest ``zone_id``. The zones table is broadcast after a size check
-    (it is caller data of fixed size), so the stations are never shuffled
-    for the range condition; the pick is one aggregate per station.
+    smallest ``zone_id``. A zones table within ``max_broadcast_rows`` (the
+    usual case: boxes are caller data of fixed size) is broadcast and
+    matched by the range condition, so stations are never shuffled for it.
+    A larger one is joined on grid cells instead: each box is listed under
+    the ``cell_deg`` cells it covers and each station under its own cell,
+    an equi join on the cell, followed by the containment check. The pick
+    is one aggregate per station.
     """
     z = zones.filter(
         (F.col("lat_min") <= F.col("lat_max")) & (F.col("lon_min") <= F.col("lon_max"))
@@ -159,15 +163,25 @@ def assign_zones(dim: DataFrame, zones: DataFrame) -> DataFrame:
         ((F.col("lat_max") - F.col("lat_min")) * (F.col("lon_max") - F.col("lon_min"))).alias("_area"),
     )
     st = current_stations(dim).select("station_id", "lat", "lon")
-    cond = (
+    inside = (
         F.col("lat").between(F.col("lat_min"), F.col("lat_max"))
         & F.col("lon").between(F.col("lon_min"), F.col("lon_max"))
     )
-    matched = st.join(small_side(z), cond, "left")
+    if fits_broadcast(z, max_broadcast_rows):
+        matched = st.join(F.broadcast(z), inside, "left")
+    else:
+        cell = F.lit(float(cell_deg))
+        z_cells = z.withColumn(
+            "_cy", F.explode(F.sequence(F.floor(F.col("lat_min") / cell), F.floor(F.col("lat_max") / cell)))
+        ).withColumn(
+            "_cx", F.explode(F.sequence(F.floor(F.col("lon_min") / cell), F.floor(F.col("lon_max") / cell)))
+        )
+        st_cells = st.withColumn("_cy", F.floor(F.col("lat") / cell)).withColumn("_cx", F.floor(F.col("lon") / cell))
+        matched = st_cells.join(z_cells, ["_cy", "_cx"], "left")
     best = matched.groupBy("station_id").agg(
         F.min(
             F.when(
-                F.col("zone_id").isNotNull(),
+                F.col("zone_id").isNotNull() & inside,
                 F.struct("_area", "zone_id", "arrondissement", "quartier"),
             )
         ).alias("_z")

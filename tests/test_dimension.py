@@ -58,7 +58,8 @@ def test_keep_latest_breaks_ties_by_row(spark):
 
 
 def test_assign_zones_smallest_box(spark):
-    rows = [("1", "c", "A", 45.72, 4.80, 20, "[]", T), ("2", "c", "B", 10.0, 10.0, 20, "[]", T)]
+    rows = [("1", "c", "A", 45.72, 4.80, 20, "[]", T), ("2", "c", "B", 10.0, 10.0, 20, "[]", T),
+            ("3", "c", "C", 45.705, 4.705, 20, "[]", T)]
     dim = D.build_dim_stations(info(spark, rows), built_at="2024-03-11")
     zones = spark.createDataFrame(
         [
@@ -70,6 +71,8 @@ def test_assign_zones_smallest_box(spark):
         ZONES,
     )
     got = {r["station_id"]: (r["zone_id"], r["arrondissement"], r["quartier"]) for r in D.assign_zones(dim, zones).collect()}
-    assert got == {"1": (4, None, "Hors"), "2": (None, None, None)}
+    assert got == {"1": (4, None, "Hors"), "2": (None, None, None), "3": (1, "1er", None)}
+    by_grid = D.assign_zones(dim, zones, cell_deg=0.01, max_broadcast_rows=0).collect()
+    assert {r["station_id"]: (r["zone_id"], r["arrondissement"], r["quartier"]) for r in by_grid} == got
     filled = D.dim_with_zones(dim, zones).filter(F.col("station_id") == "1").first()
     assert filled["quartier"] == "Hors"
