@@ -24,7 +24,8 @@ from dockstat.plans.common import (
     write_partitioned,
     write_whole,
 )
-from dockstat.sources.tables import new_work_dir, replace_partitions
+from dockstat import schemas
+from dockstat.sources.tables import drop_partitions, new_work_dir, replace_partitions
 
 
 def status_to_fact_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,13 +141,23 @@ def rebuild_from_raw_job(spark: SparkSession, data_dir: str, dates=("2024-03-06"
 def apply_retention_job(spark: SparkSession, data_dir: str, as_of=RETENTION_TIME, months: int = 6) -> DataFrame:
     """Expire raw status rows older than ``months`` before ``as_of``; return what remains.
 
-    A row is kept while ``ingestion_date + months`` (clamped to the month's
-    end) at midnight is later than ``as_of``. The stored raw and fact tables
-    are partitioned by date, so expiry drops whole date partitions
-    and the library never deletes them: expired partitions are simply not
-    read, and storage lifecycle rules remove them.
+    The job stores the raw table by ingestion date and the fact table by
+    measurement date in its own run folder, then drops the date partitions
+    that have expired (``date + months``, clamped to the month's end, at
+    midnight, not later than ``as_of``). The expiry decision needs only the
+    distinct dates, a small aggregate. Dimension and aggregate tables are
+    not touched. Returns the remaining raw rows.
     """
-    return Fa.apply_retention(raw_status(spark, data_dir), "ingestion_date", as_of, months)
+    raw = raw_status(spark, data_dir)
+    raw_path, _ = write_partitioned(spark, raw, "raw_station_status", "ingestion_date", ["station_id", "ingestion_timestamp"], schemas.RAW_STATION_STATUS)
+    fact_path, _ = write_partitioned(spark, status_to_fact(raw), "fact_station_availability", "measurement_date",
+                                     ["station_id", "measurement_time"], FACT_SCHEMA)
+    for path, col, schema in ((raw_path, "ingestion_date", schemas.RAW_STATION_STATUS), (fact_path, "measurement_date", FACT_SCHEMA)):
+        dates = spark.read.schema(schema).parquet(path).select(col).distinct()
+        kept = Fa.apply_retention(dates, col, as_of, months)
+        expired = [r[col] for r in dates.join(kept, col, "left_anti").collect()]
+        drop_partitions(spark, path, col, expired)
+    return read_back(spark, raw_path, schemas.STATUS_COLUMNS, schemas.RAW_STATION_STATUS)
 
 
 def keep_latest_info_job(spark: SparkSession, data_dir: str) -> DataFrame:

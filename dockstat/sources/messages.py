@@ -34,15 +34,23 @@ INFO_VALUE = (
 )
 
 
-def write_messages(messages: DataFrame, path: str | None = None, kafka_servers: str | None = None, options: dict | None = None) -> None:
+def write_messages(
+    messages: DataFrame,
+    path: str | None = None,
+    kafka_servers: str | None = None,
+    options: dict | None = None,
+    partitions: int = 3,
+) -> None:
     """Publish ``(topic, key, value)`` messages to a broker, or to a folder in the message schema.
 
     With ``kafka_servers`` the rows go to the Kafka sink (each row's
     ``topic`` column picks its topic; the broker's partitioner hashes the
     key, so one station keeps one partition); producer settings such as
-    ``kafka.acks=all`` pass through ``options``. Otherwise the messages are
-    written as Parquet partitioned by topic, rebalanced so a busy station
-    does not fill one task, and sorted by key within each file.
+    ``kafka.acks=all`` pass through ``options``. Otherwise each message gets
+    the ``partition`` its key hashes to (one of ``partitions``), and the
+    folder is partitioned by topic and partition. Writes are rebalanced, so
+    a busy station's partition is split over several files rather than one
+    task, and files are sorted by key.
     """
     if kafka_servers:
         writer = messages.select("topic", "key", "value").write.format("kafka").option("kafka.bootstrap.servers", kafka_servers)
@@ -50,7 +58,14 @@ def write_messages(messages: DataFrame, path: str | None = None, kafka_servers:
             writer = writer.option(k, v)
         writer.save()
         return
-    messages.hint("rebalance", "topic").sortWithinPartitions("topic", "key").write.mode("append").partitionBy("topic").parquet(path)
+    keyed = messages.withColumn("partition", F.pmod(F.xxhash64("key"), F.lit(int(partitions))).cast("int"))
+    (
+        keyed.hint("rebalance", "topic", "partition")
+        .sortWithinPartitions("topic", "partition", "key")
+        .write.mode("append")
+        .partitionBy("topic", "partition")
+        .parquet(path)
+    )
 
 
 def read_messages(spark: SparkSession, source: str, topics=LOADED_TOPICS, streaming: bool = True, kafka_servers: str | None = None, options: dict | None = None) -> DataFrame:

@@ -120,6 +120,24 @@ def replace_partitions(df: DataFrame, path: str, partition_col: str, sort_cols:
     )
 
 
+def drop_partitions(spark: SparkSession, path: str, partition_col: str, values) -> list[str]:
+    """Delete the folders ``path/partition_col=value`` of a partitioned table; return those removed.
+
+    Only for tables a job wrote itself in the same run: the library never
+    deletes folders it was handed. Uses the Hadoop file system of ``path``,
+    so it works on any cluster storage.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    removed = []
+    for v in values:
+        target = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{partition_col}={v}")
+        fs = target.getFileSystem(conf)
+        if fs.exists(target) and fs.delete(target, True):
+            removed.append(str(v))
+    return removed
+
+
 def replace_table(df: DataFrame, path: str, sort_cols: list[str] | None = None) -> None:
     """Replace a whole table. Spark writes to a staging folder and commits at the end.
 

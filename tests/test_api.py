@@ -64,3 +64,27 @@ def test_windowed_hourly_stream_matches_batch(spark, tmp_dir):
     got = {r["hour_timestamp"]: r["median_bikes_available"] for r in spark.table("hourly_windowed").collect()}
     want = {r["hour_timestamp"]: r["median_bikes_available"] for r in A.hourly_stats(status_to_fact(spark.createDataFrame(rows, schemas.RAW_STATION_STATUS))).collect()}
     assert got == want
+
+
+def test_retention_job_drops_expired_partitions(spark, data_root):
+    from dockstat.plans import layers
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    kept = layers.apply_retention_job(spark, data_dir, as_of="2024-09-08 00:00:00")
+    dates = {r["ingestion_date"] for r in kept.select("ingestion_date").distinct().collect()}
+    assert dates and all(d > dt.date(2024, 3, 8) for d in dates)
+    files = kept.inputFiles()
+    assert files and not any(f"ingestion_date=2024-03-0{d}" in f for f in files for d in range(4, 9))
+    raw = read_table(spark, data_dir, "raw_station_status")
+    assert kept.count() == raw.filter(raw["ingestion_date"] > dt.date(2024, 3, 8)).count()
+
+
+def test_message_folder_keeps_a_station_in_one_partition(spark, tmp_dir):
+    ts = dt.datetime(2024, 3, 5, tzinfo=dt.timezone.utc)
+    rows = [("station_status", 0, i, str(i % 5).encode(), b"{}", ts) for i in range(50)]
+    path = os.path.join(tmp_dir, "keyed")
+    M.write_messages(spark.createDataFrame(rows, schemas.FEED_MESSAGES).select("topic", "key", "value"), path)
+    back = spark.read.parquet(path)
+    per_key = back.groupBy("key").agg({"partition": "count"}).count()
+    assert per_key == 5
+    assert back.select("key", "partition").distinct().count() == 5
