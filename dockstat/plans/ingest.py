@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from dockstat import schemas
@@ -9,6 +11,8 @@ from dockstat.sources import feeds as Fd
 from dockstat.sources import messages as M
 from dockstat.sources.tables import append_table, new_work_dir, read_table, replace_table
 from dockstat.plans.common import read_back
+from dockstat.streaming import ingest as SI
+from dockstat.streaming.runner import read_stream
 
 STATUS_FIELDS = [
     "station_id", "num_bikes_available", "num_bikes_available_types", "num_docks_available",
@@ -80,10 +84,11 @@ def decode_route_messages_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_messages(messages: DataFrame, spark: SparkSession, label: str, topic: str, convert, schema) -> DataFrame:
-    """Load one topic's messages once each into a raw table; quarantine undecodable ones.
+    """Load one topic's messages once each into a raw table in one batch; quarantine undecodable ones.
 
     The de-duplicated messages feed both outputs, so they are kept (memory,
     spilling to disk) for the two writes instead of being de-duplicated twice.
+    Use :func:`drain_topics` for loads that must resume after a stop.
     """
     unique = M.distinct_messages(messages.filter(messages["topic"] == topic)).persist()
     try:
@@ -95,13 +100,24 @@ def load_messages(messages: DataFrame, spark: SparkSession, label: str, topic: s
     return read_back(spark, path, schema.fieldNames(), schema)
 
 
+def drain_topics(spark: SparkSession, data_dir: str, topics=M.LOADED_TOPICS) -> str:
+    """Load every message of the log into the raw tables with checkpointed progress; return the folder.
+
+    Runs the consumer stream until the available input is done. Its
+    checkpoint records the offsets processed, so a stopped run resumes where
+    it left off, and its writes are keyed by micro-batch, so a replayed
+    batch neither loses nor repeats a message.
+    """
+    root = new_work_dir(spark, "consumer")
+    SI.start_message_ingest(read_stream(spark, data_dir, "feed_messages"), root, os.path.join(root, "_checkpoint"), topics=topics)
+    return root
+
+
 def load_raw_status_from_messages_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Consumer job: status-topic messages into raw status rows, once per message."""
-    msgs = read_table(spark, data_dir, "feed_messages")
-    return load_messages(msgs, spark, "raw_station_status", M.STATUS_TOPIC, M.to_raw_status, schemas.RAW_STATION_STATUS)
+    """Consumer job: status-topic messages into raw status rows, once per message, with checkpointed progress."""
+    return SI.read_loaded(spark, drain_topics(spark, data_dir, [M.STATUS_TOPIC]), "raw_station_status")
 
 
 def load_raw_info_from_messages_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consumer job: information-topic messages into raw information rows, once per message."""
-    msgs = read_table(spark, data_dir, "feed_messages")
-    return load_messages(msgs, spark, "raw_station_info", M.INFO_TOPIC, M.to_raw_info, schemas.RAW_STATION_INFO)
+    return SI.read_loaded(spark, drain_topics(spark, data_dir, [M.INFO_TOPIC]), "raw_station_info")

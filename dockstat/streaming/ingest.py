@@ -31,16 +31,18 @@ def start_message_ingest(
     checkpoint: str,
     trigger: dict | None = None,
     dedup_delay: str = DEFAULT_DEDUP_DELAY,
+    topics=M.LOADED_TOPICS,
 ):
     """Load both topics into ``root/raw_station_status`` and ``root/raw_station_info``.
 
-    Undecodable messages go to ``root/quarantine``. With the default trigger
+    Undecodable messages go to ``root/quarantine``. ``topics`` limits the
+    load to some of the two topics. With the default trigger
     the query drains what is available and stops (the scheduled run);
     pass ``{"processingTime": "5 seconds"}`` for a continuous consumer that
     flushes every five seconds.
     """
     unique = (
-        messages_stream.filter(F.col("topic").isin(*M.LOADED_TOPICS))
+        messages_stream.filter(F.col("topic").isin(*topics))
         .withWatermark("timestamp", dedup_delay)
         .dropDuplicatesWithinWatermark(M.MESSAGE_ID)
     )
@@ -51,11 +53,16 @@ def start_message_ingest(
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            status = M.to_raw_status(batch)
-            info = M.to_raw_info(batch)
-            bad = M.quarantine(batch, M.STATUS_TOPIC).unionByName(M.quarantine(batch, M.INFO_TOPIC))
-            write_batch(batch_partition(status, batch_id), status_path, ["ingestion_date", "batch_id"], ["station_id", "ingestion_timestamp"])
-            write_batch(batch_partition(info, batch_id), info_path, ["ingestion_date", "batch_id"], ["station_id", "ingestion_timestamp"])
+            bad = None
+            if M.STATUS_TOPIC in topics:
+                status = M.to_raw_status(batch)
+                write_batch(batch_partition(status, batch_id), status_path, ["ingestion_date", "batch_id"], ["station_id", "ingestion_timestamp"])
+                bad = M.quarantine(batch, M.STATUS_TOPIC)
+            if M.INFO_TOPIC in topics:
+                info = M.to_raw_info(batch)
+                write_batch(batch_partition(info, batch_id), info_path, ["ingestion_date", "batch_id"], ["station_id", "ingestion_timestamp"])
+                q = M.quarantine(batch, M.INFO_TOPIC)
+                bad = q if bad is None else bad.unionByName(q)
             write_batch(batch_partition(bad, batch_id), quarantine_path, ["batch_id"])
         finally:
             batch.unpersist()
