@@ -130,28 +130,29 @@ def evaluation_bounds(samples: DataFrame) -> tuple[Column, Column]:
 DAY_MICROS = 86400 * MICROS
 
 
-def with_previous_sample(pts: DataFrame) -> DataFrame:
-    """Add each sample's predecessor in its series (``_pu`` time, ``_pv`` value), NULL for the first.
+def with_previous_sample(pts: DataFrame, reach_us: int) -> DataFrame:
+    """Add each sample's predecessor in its series (``_pu`` time, ``_pv`` value) when within ``reach_us``.
 
     Samples are ordered by time, then value. The window runs per series and
-    UTC day, so one busy series never gathers all its samples in one task;
-    a day's first sample takes the last sample of the series' previous day
-    with samples, found by a lag over the small per-day table and joined on
-    the same keys as the window (no further shuffle of the samples).
+    UTC day, so one busy series never gathers all its samples in one task.
+    Samples in the last ``reach_us`` of a day are also copied into the next
+    day's window (and dropped again after the lag), so a day's first
+    sample still sees its predecessor whenever that one is close enough to
+    matter; a predecessor further back is left NULL, which the rate ignores.
     """
-    keys = ["metric", "_k", "_day"]
-    days = pts.withColumn("_day", F.floor(F.col("_u") / DAY_MICROS).cast("long"))
-    w = Window.partitionBy(*keys).orderBy("_u", "value")
-    inner = days.withColumn("_pu", F.lag("_u").over(w)).withColumn("_pv", F.lag("value").over(w))
-    last = days.groupBy(*keys).agg(F.max(F.struct("_u", "value")).alias("_last"))
-    wd = Window.partitionBy("metric", "_k").orderBy("_day")
-    prev_day = last.select(*keys, F.lag("_last").over(wd).alias("_prev"))
-    joined = inner.join(prev_day, keys, "left")
-    first = F.col("_pu").isNull()
-    return joined.select(
-        "metric", "_k", "_u", "value",
-        F.when(first, F.col("_prev._u")).otherwise(F.col("_pu")).alias("_pu"),
-        F.when(first, F.col("_prev.value")).otherwise(F.col("_pv")).alias("_pv"),
+    day = F.floor(F.col("_u") / DAY_MICROS).cast("long")
+    near_end = F.col("_u") >= (day + 1) * DAY_MICROS - reach_us
+    copies = F.when(
+        near_end,
+        F.array(F.struct(day.alias("d"), F.lit(False).alias("ghost")), F.struct((day + 1).alias("d"), F.lit(True).alias("ghost"))),
+    ).otherwise(F.array(F.struct(day.alias("d"), F.lit(False).alias("ghost"))))
+    spread = pts.select("*", F.inline(copies))
+    w = Window.partitionBy("metric", "_k", "d").orderBy("_u", "value")
+    return (
+        spread.withColumn("_pu", F.lag("_u").over(w))
+        .withColumn("_pv", F.lag("value").over(w))
+        .filter(~F.col("ghost"))
+        .drop("d", "ghost")
     )
 
 
@@ -182,7 +183,7 @@ def counter_rate(
     pts = series.select(
         "metric", label_key(F.col("labels")).alias("_k"), F.unix_micros("ts").alias("_u"), "value"
     ).dropDuplicates(["metric", "_k", "_u", "value"])
-    pts = with_previous_sample(pts)
+    pts = with_previous_sample(pts, rng)
     pts = pts.select(
         "metric", "_k", "_u", "value",
         F.col("_pu"),
