@@ -50,6 +50,7 @@ def test_hand_worked_facts(spark):
     assert r["measurement_date"] == dt.date(2023, 11, 14)
 
 
+# Made-up bike-type texts for the test, including deliberately malformed ones.
 @pytest.mark.parametrize(
     "text, mech, elec",
     [
