@@ -16,6 +16,7 @@ from dockstat.operators.facts import pick_per_key
 from dockstat.operators.joins import fits_broadcast, join_small, join_small_on
 from dockstat.schemas import DIM_STATIONS, INFO_COLUMNS
 
+# End of the current version's interval (UTC).
 OPEN_END = "2099-12-31 00:00:00"
 ATTRIBUTES = ["stationCode", "name", "lat", "lon", "capacity", "has_creditcard"]
 
@@ -72,7 +73,7 @@ def build_dim_stations(raw_info: DataFrame, built_at=None) -> DataFrame:
         F.lit(None).cast("string").alias("arrondissement"),
         F.lit(None).cast("string").alias("quartier"),
         valid_from.alias("valid_from"),
-        F.coalesce(next_from, F.to_timestamp(F.lit(OPEN_END))).alias("valid_to"),
+        F.coalesce(next_from, ts_lit(to_epoch_seconds(OPEN_END))).alias("valid_to"),
         F.when(next_from.isNull(), 1).otherwise(0).alias("is_current"),
         stamp.alias("created_at"),
         stamp.alias("updated_at"),

@@ -76,3 +76,16 @@ def test_assign_zones_smallest_box(spark):
     assert {r["station_id"]: (r["zone_id"], r["arrondissement"], r["quartier"]) for r in by_grid} == got
     filled = D.dim_with_zones(dim, zones).filter(F.col("station_id") == "1").first()
     assert filled["quartier"] == "Hors"
+
+
+def test_open_end_is_utc_whatever_the_session_zone(spark):
+    rows = [("1", "c", "A", 1.0, 2.0, 20, "[]", T)]
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        r = D.build_dim_stations(info(spark, rows), built_at="2024-03-11").select(
+            F.unix_seconds("valid_to").alias("end"), F.unix_seconds("valid_from").alias("start")
+        ).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert r["end"] == int(dt.datetime(2099, 12, 31, tzinfo=dt.timezone.utc).timestamp())
+    assert r["start"] == T
