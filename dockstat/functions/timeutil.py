@@ -51,11 +51,6 @@ def ts_lit(epoch_seconds: int) -> Column:
     return F.timestamp_seconds(F.lit(int(epoch_seconds)))
 
 
-def date_lit(epoch_seconds: int) -> Column:
-    """The UTC date of an epoch second, as a date literal."""
-    return F.date_from_unix_date(F.lit(int(epoch_day(epoch_seconds))))
-
-
 def utc_date(epoch_col: Column) -> Column:
     """UTC date of an epoch-seconds column."""
     return F.date_from_unix_date(F.floor(epoch_col / SECONDS_PER_DAY).cast("int"))

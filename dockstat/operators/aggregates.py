@@ -83,21 +83,14 @@ def hourly_stats(fact: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     )
 
 
-# Partial hourly aggregates keep one row per station, hour and bikes value, so
-# that the exact median can be recomputed from value counts when partials of
-# several load batches are merged.
-PARTIAL_COLUMNS = [
-    "station_id", "hour_epoch", "bikes", "n", "sum_mech", "sum_elec", "sum_docks", "min_docks",
-    "max_docks", "sum_occ", "sum_avail", "n_empty", "n_full", "n_critical", "n_operational",
-    "first_time", "last_time",
-]
-
-
 def hourly_partials(fact: DataFrame, batch_cols=()) -> DataFrame:
     """Mergeable hourly partial aggregate of facts (see :func:`merge_hourly_partials`).
 
-    With ``batch_cols``, each batch is aggregated on its own, as a loader
-    that aggregates every inserted block would.
+    One row per station, hour (``hour_epoch``) and bikes value with counts,
+    sums, extremes and first/last times, so the exact median can be
+    recomputed from value counts when partials of several batches are
+    merged. With ``batch_cols``, each batch is aggregated on its own, as a
+    loader that aggregates every inserted block would.
     """
     return _hour_epoch(fact).groupBy(
         *batch_cols, "station_id", F.col("_hour").alias("hour_epoch"), F.col("num_bikes_available").alias("bikes")

@@ -302,8 +302,3 @@ def day_window(as_of, days: int) -> tuple[int, int]:
     """Epoch bounds of ``[date(as_of) - days, as_of]``."""
     end = to_epoch_seconds(as_of)
     return (epoch_day(end) - days) * 86400, end
-
-
-def estimated_rotations(fact: DataFrame) -> DataFrame:
-    """See :func:`dockstat.operators.sequences.estimated_rotations`."""
-    return sequences.estimated_rotations(fact)

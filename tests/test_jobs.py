@@ -104,3 +104,13 @@ def test_refresh_run_reports_every_step(spark, small):
     assert steps["count_raw_station_status"]["row_count"] == raw_rows
     if steps["check_station_coverage"]["status"] != "passed":
         assert steps["rebuild_summary"]["status"] == "skipped"
+
+
+def test_one_batch_load_equals_checkpointed_consumer(spark, small):
+    from dockstat import schemas
+    from dockstat.sources import messages as M
+
+    msgs = read_table(spark, small, "feed_messages")
+    batch = ingest.load_messages(msgs, spark, "raw_station_status", M.STATUS_TOPIC, M.to_raw_status, schemas.RAW_STATION_STATUS)
+    consumer = ingest.load_raw_status_from_messages_job(spark, small)
+    assert sorted(map(tuple, batch.collect())) == sorted(map(tuple, consumer.collect()))
