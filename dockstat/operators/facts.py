@@ -23,8 +23,24 @@ from dockstat.functions.timeutil import (
 from dockstat.schemas import FACT_COLUMNS
 
 
-def calendar_columns(epoch: Column) -> dict[str, Column]:
-    """Time, date, hour, ISO weekday (Monday = 1) and weekend flag of an epoch column (UTC)."""
+def calendar_columns(epoch: Column, tz: str | None = None) -> dict[str, Column]:
+    """Time, date, hour, ISO weekday (Monday = 1) and weekend flag of an epoch column.
+
+    Calendar fields are those of UTC, or of the IANA zone ``tz`` when given
+    (for example ``"Europe/Paris"`` for local reporting); the time itself
+    stays the instant. Neither depends on the session time zone.
+    """
+    if tz is not None:
+        local = local_wall_clock(epoch, tz)
+        day = F.to_date(local)
+        dow = (F.weekday(day) + 1).cast("int")
+        return {
+            "measurement_time": F.timestamp_seconds(epoch),
+            "measurement_date": day,
+            "hour": F.hour(local).cast("int"),
+            "day_of_week": dow,
+            "is_weekend": flag(dow >= 6),
+        }
     dow = iso_weekday(epoch)
     return {
         "measurement_time": F.timestamp_seconds(epoch),
@@ -35,21 +51,35 @@ def calendar_columns(epoch: Column) -> dict[str, Column]:
     }
 
 
-def status_to_fact(raw: DataFrame, passthrough=()) -> DataFrame:
+def local_wall_clock(epoch: Column, tz: str) -> Column:
+    """The wall-clock time in zone ``tz`` of an epoch-seconds column, as a timestamp without zone."""
+    days = F.floor(epoch / 86400)
+    day = F.date_from_unix_date(days.cast("int"))
+    secs = F.pmod(epoch, F.lit(86400))
+    utc = F.make_timestamp_ntz(
+        F.year(day), F.month(day), F.dayofmonth(day),
+        F.floor(secs / 3600).cast("int"), F.floor(F.pmod(secs, F.lit(3600)) / 60).cast("int"),
+        F.pmod(secs, F.lit(60)).cast("decimal(16,6)"),
+    )
+    return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc)
+
+
+def status_to_fact(raw: DataFrame, passthrough=(), tz: str | None = None) -> DataFrame:
     """Derive one availability fact per raw status row, with no filter and repeats kept.
 
     Bike-type counts sum each object's integer ``mechanical`` and ``ebike``
     values over the JSON array (either feed shape); anything that is not a
     JSON array gives 0 and 0. Rates divide by bikes + docks and are 0 when
     that total is 0. ``passthrough`` columns of ``raw`` are appended unchanged
-    (for example the load batch of each row).
+    (for example the load batch of each row). ``tz`` switches the calendar
+    fields to a local zone (default UTC).
     """
     raw = raw.withColumn("_pair", C.usual_shape_pair(F.col("num_bikes_available_types")))
     mechanical, electric = C.bike_type_counts(F.col("num_bikes_available_types"), F.col("_pair"))
     bikes = F.col("num_bikes_available")
     docks = F.col("num_docks_available")
     total = bikes + docks
-    cal = calendar_columns(F.col("last_reported"))
+    cal = calendar_columns(F.col("last_reported"), tz)
     return raw.select(
         F.col("station_id"),
         cal["measurement_time"].alias("measurement_time"),

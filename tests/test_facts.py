@@ -102,3 +102,18 @@ def test_hourly_even_median_and_hour_boundary(spark):
     assert hourly[0]["nb_measurements"] == 4
     assert hourly[23]["nb_measurements"] == 1
     assert hourly[23]["date"] == dt.date(2024, 3, 7)
+
+
+def test_local_calendar_fields(spark):
+    late = int(dt.datetime(2024, 3, 10, 23, 30, tzinfo=dt.timezone.utc).timestamp())  # Sunday 23:30 UTC
+    summer = int(dt.datetime(2024, 7, 1, 22, 15, tzinfo=dt.timezone.utc).timestamp())
+    rows = [("a", 1, "[]", 1, 1, 1, 1, late), ("b", 1, "[]", 1, 1, 1, 1, summer)]
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        got = {r["station_id"]: r for r in status_to_fact(raw_rows(spark, rows), tz="Europe/Paris").collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    a, b = got["a"], got["b"]
+    assert (a["measurement_date"], a["hour"], a["day_of_week"], a["is_weekend"]) == (dt.date(2024, 3, 11), 0, 1, 0)
+    assert (b["measurement_date"], b["hour"], b["day_of_week"]) == (dt.date(2024, 7, 2), 0, 2)
+    assert a["last_reported"] == late
