@@ -18,10 +18,12 @@ RETENTION_TIME = "2024-09-05 00:00:00"
 
 
 def raw_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw status table of a data folder."""
     return read_table(spark, data_dir, "raw_station_status")
 
 
 def raw_info(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw station information table of a data folder."""
     return read_table(spark, data_dir, "raw_station_info")
 
 
@@ -50,6 +52,7 @@ def write_whole(spark: SparkSession, df: DataFrame, label: str, sort_cols=None,
 
 
 def read_back(spark: SparkSession, path: str, columns, schema=None) -> DataFrame:
+    """Read a table a job wrote, with its schema, in the job's column order."""
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)

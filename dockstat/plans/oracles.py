@@ -13,6 +13,7 @@ SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
 
 
 def sql_for(name: str) -> str:
+    """The SQL statement of job ``name``."""
     with open(os.path.join(SQL_DIR, f"{name}.sql"), encoding="utf-8") as fh:
         return fh.read()
 
