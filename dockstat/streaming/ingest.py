@@ -53,6 +53,9 @@ def start_message_ingest(
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
+            if batch.isEmpty():
+                # Micro-batches without data run only to advance the watermark.
+                return
             bad = None
             if M.STATUS_TOPIC in topics:
                 status = M.to_raw_status(batch)
