@@ -149,23 +149,23 @@ class Codec:
         return [ids[a:b] for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist())]
 
     def learn(self, words: set[str]) -> None:
-        """Encode words and remember them. Merge is run on the distinct pieces that are no token themselves."""
-        split = {word: [word] if word[1:].isalpha() and word[0] == " " else self.split(word) for word in words}
-        known, block, size = {}, [], 0
-        for piece in {piece for pieces in split.values() for piece in pieces}:
-            raw = piece.encode()
-            if (rank := self.ranks.get(raw)) is not None:
-                known[piece] = rank.to_bytes(4, "little")
-                continue
-            block.append((piece, raw))
-            size += len(raw)
-            if size >= MERGE_BLOCK:
-                known.update(zip([p for p, _ in block], self.merge([r for _, r in block])))
+        """Encode words and remember them, by way of their distinct pieces."""
+        plain = {word for word in words if word[1:].isalpha() and word[0] == " "}
+        split = {word: self.split(word) for word in words - plain}
+        pieces = list(plain.union(*split.values()) - self.words.keys())
+        raw = list(map(str.encode, pieces))
+        ranks = list(map(self.ranks.get, raw))
+        self.words.update((piece, rank.to_bytes(4, "little")) for piece, rank in zip(pieces, ranks) if rank is not None)
+        block, size = [], 0
+        for i, rank in enumerate(ranks):
+            if rank is None:
+                block.append(i)
+                size += len(raw[i])
+            if block and (size >= MERGE_BLOCK or i == len(ranks) - 1):
+                self.words.update(zip([pieces[k] for k in block], self.merge([raw[k] for k in block])))
                 block, size = [], 0
-        if block:
-            known.update(zip([p for p, _ in block], self.merge([r for _, r in block])))
-        for word, pieces in split.items():
-            self.words[word] = b"".join([known[piece] for piece in pieces])
+        for word, parts in split.items():
+            self.words[word] = b"".join([self.words[part] for part in parts])
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text, as 32-bit numbers in a row.
@@ -228,8 +228,8 @@ def decode(docs: DataFrame, vocabulary: str | None = None, ids_col: str = "token
 
     @F.arrow_udf("binary")
     def text(ids: pa.Array) -> pa.Array:
-        own = codec(shared.value)
-        return pa.array([own.decode(row.as_py() or []) for row in ids], pa.binary())
+        own, values, ends = codec(shared.value), ids.flatten().to_numpy(), np.append(0, np.cumsum(ids.value_lengths()))
+        return pa.array([own.decode(values[a:b].tolist()) for a, b in zip(ends[:-1], ends[1:])], pa.binary())
 
     return docs.withColumn(bytes_col, text(F.coalesce(ids_col, F.array().cast("array<int>"))))
 
