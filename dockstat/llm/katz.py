@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from dockstat.llm.components import kept
+from dockstat.llm.packing import mixed, owner, pack, slices, unpack
 from dockstat.sources.tables import read_table
 
 #: Bytes of text in a block.
@@ -38,23 +39,6 @@ FREQUENT_SHARE = 1e-3
 END = b""
 
 
-def pack(values: np.ndarray) -> bytes:
-    return np.int64(values.nbytes).tobytes() + pa.compress(values.tobytes(), "zstd", asbytes=True)
-
-
-def unpack(data: bytes, kind) -> np.ndarray:
-    size = int(np.frombuffer(data, np.int64, 1)[0])
-    return np.frombuffer(pa.decompress(data[8:], size, "zstd", asbytes=True), kind) if size else np.zeros(0, kind)
-
-
-def mixed(x: np.ndarray) -> np.ndarray:
-    return (x ^ (x >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
-
-
-def owner(hashes: np.ndarray, parts: int) -> np.ndarray:
-    return ((mixed(hashes) >> np.uint64(33)) % np.uint64(parts)).astype(np.int32)
-
-
 def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Blocks of texts: ids, token counts, training flags, word numbers in a row, and the words' hashes."""
     number = TaskContext.get().partitionId() << 32
@@ -126,13 +110,6 @@ class Block:
         return context[order], word[order], own[order], place[of_token]
 
 
-def slices(own: np.ndarray, parts: int) -> Iterator[tuple[int, slice]]:
-    """The slice of each partition that has entries, in a sorted array of partition numbers."""
-    bounds = np.searchsorted(own, np.arange(parts + 1))
-    for part in np.flatnonzero(np.diff(bounds)):
-        yield int(part), slice(int(bounds[part]), int(bounds[part + 1]))
-
-
 def count_words(blocks: DataFrame, parts: int) -> DataFrame:
     """Answers ``(block, part, counts, tokens, types)``; the last two are a partition's own, in one of its rows."""
 
