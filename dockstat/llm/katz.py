@@ -9,8 +9,9 @@ Counts are kept in tables partitioned by hash, and no task or driver holds a
 whole one. Texts are encoded in blocks. A block sends the distinct words that
 it holds, with their counts, to the partitions that own them, and gets back
 their counts in the whole corpus. It does the same with word pairs, whose
-partition is chosen by the context. Contexts that are very frequent are spread
-by the second word as well. Each block then scores its texts token by token.
+partition is chosen by the context. With its count, a word gets a number, low
+if it is frequent, so that pairs pack well. Contexts that are very frequent are
+spread by the second word as well. Each block then scores its texts token by token.
 """
 
 from __future__ import annotations
@@ -39,8 +40,8 @@ FREQUENT_SHARE = 1e-3
 END = b""
 
 
-def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Blocks of texts: ids, token counts, training flags, word numbers in a row, and the words' hashes."""
+def encoded(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
+    """Blocks of texts: ids, token counts, training flags, word numbers in a row, and the words' hashes and partitions."""
     number = TaskContext.get().partitionId() << 32
     ids, train, texts, size = [], [], [], 0
 
@@ -48,14 +49,23 @@ def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words: defaultdict[bytes, int] = defaultdict()
         words.default_factory = words.__len__
         words[END]
-        tokens = [np.fromiter(map(words.__getitem__, [*text.lower().split(), END]), np.int32) for text in texts]
+        rows = [np.fromiter(map(words.__getitem__, [*text.lower().split(), END]), np.int32) for text in texts]
+        # The end keeps number 0; other words are numbered by how often they occur, which packs well.
+        tokens = np.concatenate(rows)
+        often = np.bincount(tokens)
+        often[0] = len(tokens)
+        order = np.argsort(-often, kind="stable")
+        rank = np.empty(len(order), np.int32)
+        rank[order] = np.arange(len(order))
+        hashes = np.fromiter(map(xxh64_intdigest, words, repeat(0)), np.uint64, len(words))[order]
         columns = {
             "block": pa.array([number], pa.int64()),
             "ids": pa.array([ids], pa.list_(pa.int64())),
-            "sizes": [pack(np.array([len(t) for t in tokens], np.int32))],
+            "sizes": [pack(np.array([len(row) for row in rows], np.int32))],
             "train": [pack(np.array(train, bool))],
-            "tokens": [pack(np.concatenate(tokens))],
-            "words": [pack(np.fromiter(map(xxh64_intdigest, words, repeat(0)), np.uint64, len(words)))],
+            "tokens": [pack(rank[tokens])],
+            "words": [pack(hashes)],
+            "owners": [pack(owner(hashes, parts))],
         }
         return pa.RecordBatch.from_pydict(columns)
 
@@ -72,38 +82,35 @@ def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield block()
 
 
-BLOCKS = "block long, ids array<long>, sizes binary, train binary, tokens binary, words binary"
+BLOCKS = "block long, ids array<long>, sizes binary, train binary, tokens binary, words binary, owners binary"
 
 
 class Block:
-    """An encoded block: words, tokens, and for each token whether it trains."""
+    """An encoded block: tokens, whether each trains, and the partitions that own the words."""
 
     def __init__(self, row: dict):
         self.ids = row["ids"]
         self.sizes = unpack(row["sizes"], np.int32)
         self.train = unpack(row["train"], bool)
         self.tokens = unpack(row["tokens"], np.int32)
-        self.words = unpack(row["words"], np.uint64)
+        self.owners = unpack(row["owners"], np.int32)
+        self.order = np.argsort(self.owners, kind="stable")
         self.trains = np.repeat(self.train, self.sizes)
 
-    def word_order(self, parts: int) -> tuple[np.ndarray, np.ndarray]:
-        own = owner(self.words, parts)
-        return np.argsort(own, kind="stable"), own
+    def answered(self, answers: list[dict], column: str) -> np.ndarray:
+        """What the partitions say of the block's words: their ``counts`` in the corpus, or their ``numbers``."""
+        values = np.zeros(len(self.order), np.int64)
+        values[self.order] = np.concatenate([unpack(a[column], np.int64) for a in sorted(answers, key=lambda a: a["part"])])
+        return values
 
-    def totals(self, answers: list[dict], parts: int) -> np.ndarray:
-        """Corpus counts of the block's words, from the partitions' answers."""
-        counts = np.zeros(len(self.words), np.int64)
-        counts[self.word_order(parts)[0]] = np.concatenate([unpack(a["counts"], np.int64) for a in sorted(answers, key=lambda a: a["part"])])
-        return counts
-
-    def pairs(self, totals: np.ndarray, parts: int, frequent: float) -> tuple[np.ndarray, ...]:
+    def pairs(self, totals: np.ndarray, numbers: np.ndarray, parts: int, frequent: float) -> tuple[np.ndarray, ...]:
         """Distinct pairs ``(context, word)`` in order of their partition; that partition; the pair of each token."""
         context = np.roll(self.tokens, 1)
         context[np.append(0, np.cumsum(self.sizes)[:-1])] = 0
         pairs, of_token = np.unique(context.astype(np.int64) << 32 | self.tokens, return_inverse=True)
         context, word = pairs >> 32, pairs & 0xFFFFFFFF
-        spread = np.where(totals[context] > frequent, mixed(self.words[word]), np.uint64(0))
-        own = owner(self.words[context] ^ spread, parts)
+        spread = np.where(totals[context] > frequent, mixed(numbers[word].astype(np.uint64) + np.uint64(1)), np.uint64(0))
+        own = owner(mixed(numbers[context].astype(np.uint64)) ^ spread, parts)
         order = np.argsort(own, kind="stable")
         place = np.empty(len(order), np.int64)
         place[order] = np.arange(len(order))
@@ -111,17 +118,17 @@ class Block:
 
 
 def count_words(blocks: DataFrame, parts: int) -> DataFrame:
-    """Answers ``(block, part, counts, tokens, types)``; the last two are a partition's own, in one of its rows."""
+    """Answers ``(block, part, counts, numbers, tokens, types)``; the last two are a partition's own, in one of its rows."""
 
     schema = pa.schema([("part", pa.int32()), ("block", pa.int64()), ("words", pa.binary()), ("counts", pa.binary())])
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_pylist()):
             block = Block(row)
-            order, own = block.word_order(parts)
-            counts = np.bincount(block.tokens[block.trains], minlength=len(block.words))[order]
+            words = unpack(row["words"], np.uint64)[block.order]
+            counts = np.bincount(block.tokens[block.trains], minlength=len(words))[block.order]
             yield pa.RecordBatch.from_pylist([
-                {"part": part, "block": row["block"], "words": pack(block.words[order][at]), "counts": pack(counts[at])} for part, at in slices(own[order], parts)
+                {"part": part, "block": row["block"], "words": pack(words[at]), "counts": pack(counts[at])} for part, at in slices(block.owners[block.order], parts)
             ], schema)
 
     def answer(asked: pa.Table) -> pa.Table:
@@ -129,15 +136,17 @@ def count_words(blocks: DataFrame, parts: int) -> DataFrame:
         words = [unpack(row["words"], np.uint64) for row in rows]
         _, which = np.unique(np.concatenate(words), return_inverse=True)
         totals = np.bincount(which, np.concatenate([unpack(row["counts"], np.int64) for row in rows])).astype(np.int64)
-        counts = np.split(totals[which], np.cumsum([len(w) for w in words])[:-1])
+        numbers = np.empty(len(totals), np.int64)
+        numbers[np.argsort(-totals, kind="stable")] = np.arange(len(totals)) * parts + rows[0]["part"]
+        split = lambda values: [pack(x) for x in np.split(values[which], np.cumsum([len(w) for w in words])[:-1])]
         first = [1] + [0] * (len(rows) - 1)
         return pa.table({
-            "block": [row["block"] for row in rows], "part": pa.array([row["part"] for row in rows], pa.int32()), "counts": [pack(c) for c in counts],
+            "block": [row["block"] for row in rows], "part": pa.array([row["part"] for row in rows], pa.int32()), "counts": split(totals), "numbers": split(numbers),
             "tokens": [int(totals.sum()) * f for f in first], "types": [int((totals > 0).sum()) * f for f in first],
         })
 
     return blocks.mapInArrow(ask, "part int, block long, words binary, counts binary").groupBy("part").applyInArrow(
-        answer, "block long, part int, counts binary, tokens long, types long"
+        answer, "block long, part int, counts binary, numbers binary, tokens long, types long"
     )
 
 
@@ -160,12 +169,13 @@ def count_pairs(blocks: DataFrame, answers: DataFrame, parts: int, frequent: flo
     def ask(asked: pa.Table, answered: pa.Table) -> pa.Table:
         (row,) = asked.to_pylist()
         block = Block(row)
-        totals = block.totals(answered.to_pylist(), parts)
-        context, word, own, of_token = block.pairs(totals, parts, frequent)
+        answers = answered.to_pylist()
+        totals, numbers = block.answered(answers, "counts"), block.answered(answers, "numbers")
+        context, word, own, of_token = block.pairs(totals, numbers, parts, frequent)
         counts = np.bincount(of_token[block.trains], minlength=len(context)).astype(np.int32)
         return pa.Table.from_pylist([
             {
-                "part": part, "block": row["block"], "contexts": pack(block.words[context[at]]), "words": pack(block.words[word[at]] >> np.uint64(16)),
+                "part": part, "block": row["block"], "contexts": pack(numbers[context[at]]), "words": pack(numbers[word[at]]),
                 "counts": pack(counts[at]), "totals": pack(totals[word[at]]), "often": pack(totals[context[at]] > frequent),
             }
             for part, at in slices(own, parts)
@@ -176,16 +186,16 @@ def count_pairs(blocks: DataFrame, answers: DataFrame, parts: int, frequent: flo
     def answer(asked: pa.Table) -> pa.Table:
         meta = asked.select(["part", "block"]).to_pylist()
         column = lambda name, kind: [unpack(x.as_py(), kind) for x in asked[name]]
-        contexts = column("contexts", np.uint64)
+        contexts = column("contexts", np.int64)
         cuts = np.cumsum([len(c) for c in contexts])[:-1]
         names, context = np.unique(np.concatenate(contexts), return_inverse=True)
         del contexts
-        key = mixed(names)[context] ^ np.concatenate(column("words", np.uint64))
+        key = mixed(mixed(names.astype(np.uint64)))[context] ^ mixed(np.concatenate(column("words", np.int64)).astype(np.uint64))
         _, first, which = np.unique(key, return_index=True, return_inverse=True)
         counts = np.bincount(which, np.concatenate(column("counts", np.int32))).astype(np.int64)
         sums = context_sums(context[first], counts, np.concatenate(column("totals", np.int64))[first] + 0.5)
         often = np.unique(context[np.concatenate(column("often", bool))])
-        spread = [{"context": int(names[c].view(np.int64)), "sums": sums[c].tolist()} for c in often]
+        spread = [{"context": int(names[c]), "sums": sums[c].tolist()} for c in often]
         seen = [int((counts == r).sum()) for r in range(1, DISCOUNTED + 2)]
         n = len(meta)
         return pa.table({
@@ -226,8 +236,10 @@ def scored(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col: str
     ``score`` that of the backoff model. Repeated rows stay, and count as often.
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = kept(docs.select(F.col(id_col).alias("id"), F.coalesce(train, F.lit(False)).alias("train"), F.col(text_col).alias("text")).mapInArrow(encoded, BLOCKS))
+    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(train, F.lit(False)).alias("train"), F.col(text_col).alias("text"))
+    blocks = kept(texts.mapInArrow(lambda batches: encoded(batches, parts), BLOCKS))
     words = kept(count_words(blocks, parts))
+    blocks = blocks.drop("words")
     size = words.agg(F.sum("tokens").alias("tokens"), F.sum("types").alias("types")).first()
     n_tokens, n_types = size["tokens"] or 0, size["types"] or 0
     frequent = max(FREQUENT_SHARE * n_tokens, 1.0)
@@ -243,15 +255,16 @@ def scored(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col: str
     def score(asked: pa.Table, answered: pa.Table) -> pa.Table:
         (row,) = asked.to_pylist()
         block, rows = Block(row), sorted(answered.to_pylist(), key=lambda a: a["part"])
-        totals = block.totals([a for a in rows if a["sums"] is None], parts)
-        context, word, own, of_token = block.pairs(totals, parts, frequent)
+        about_words = [a for a in rows if a["sums"] is None]
+        totals, numbers = block.answered(about_words, "counts"), block.answered(about_words, "numbers")
+        context, word, own, of_token = block.pairs(totals, numbers, parts, frequent)
         rows = [a for a in rows if a["sums"] is not None]
         counts = np.concatenate([unpack(a["counts"], np.int32) for a in rows])
         sums = np.concatenate([unpack(a["sums"], np.float64) for a in rows]).reshape(-1, DISCOUNTED + 2)
         run = np.cumsum((np.diff(context, prepend=-1) != 0) | (np.diff(own, prepend=-1) != 0)) - 1
         for r in np.flatnonzero(np.diff(run, prepend=-1)):
             if totals[context[r]] > frequent:
-                sums[run[r]] = spread[int(block.words[context[r]].view(np.int64))]
+                sums[run[r]] = spread[int(numbers[context[r]])]
         # One occurrence more than there is keeps room for unseen words after any context.
         times = sums[:, DISCOUNTED] + 1
         left = times - sums[:, DISCOUNTED] + sums[:, :DISCOUNTED] @ (np.arange(1, DISCOUNTED + 1) * (1 - factor))
@@ -266,7 +279,8 @@ def scored(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col: str
             "base_score": add(np.log10(alone)), "score": add(np.log10(chance)),
         })
 
-    answers = words.select("block", "part", "counts", F.lit(None).cast("binary").alias("sums")).union(pairs.select("block", "part", "counts", "sums"))
+    none = F.lit(None).cast("binary")
+    answers = words.select("block", "part", "counts", "numbers", none.alias("sums")).union(pairs.select("block", "part", "counts", none, "sums"))
     found = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, "id long, n_tokens long, n_known long, base_score double, score double")
     return found.withColumn("train_tokens", F.lit(n_tokens).cast("long")).withColumnRenamed("id", id_col)
 

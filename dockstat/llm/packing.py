@@ -9,12 +9,17 @@ import pyarrow as pa
 
 
 def pack(values: np.ndarray) -> bytes:
-    return np.int64(values.nbytes).tobytes() + pa.compress(values.tobytes(), "zstd", asbytes=True)
+    """Compress an array; first bytes of all values go before all second bytes, and so on, which packs small numbers well."""
+    planes = np.ascontiguousarray(np.ascontiguousarray(values).view(np.uint8).reshape(values.size, values.itemsize).T)
+    return np.int64(values.nbytes).tobytes() + pa.compress(planes.tobytes(), "zstd", asbytes=True)
 
 
 def unpack(data: bytes, kind) -> np.ndarray:
     size = int(np.frombuffer(data, np.int64, 1)[0])
-    return np.frombuffer(pa.decompress(data[8:], size, "zstd", asbytes=True), kind) if size else np.zeros(0, kind)
+    if not size:
+        return np.zeros(0, kind)
+    planes = np.frombuffer(pa.decompress(data[8:], size, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
