@@ -32,7 +32,7 @@ from dockstat.sources.tables import read_table
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 #: Encoded words that a worker keeps, characters of text encoded together, and bytes merged by one queue.
-CACHED_WORDS, TEXT_BLOCK, MERGE_BLOCK = 400_000, 1 << 24, 1 << 21
+CACHED_WORDS, TEXT_BLOCK, MERGE_BLOCK = 300_000, 1 << 24, 1 << 21
 WORD_BITS = 256
 #: A space with white space or an end of the text beside it.
 WIDE_SPACE = re.compile(r" (?:\s|\Z)"), re.compile(r"[^\S ] |\A ")
@@ -173,15 +173,20 @@ class Codec:
         A space between two other characters always opens a piece, so a text that
         has no other spaces is looked up by the words that they open.
         """
-        cut = [
-            self.split(text) if "\0" in text or any(wide.search(text) for wide in WIDE_SPACE) else text.replace(" ", "\0 ").split("\0")
-            for text in texts
-        ]
         if len(self.words) > CACHED_WORDS:
             self.words.clear()
-        if missing := set().union(*cut) - self.words.keys():
+        # Cut twice, as all words of many texts at a time would fill the memory.
+        words: set[str] = set()
+        for text in texts:
+            words.update(self.cut(text))
+        if missing := words - self.words.keys():
             self.learn(missing)
-        return [b"".join(map(self.words.__getitem__, words)) for words in cut]
+        return [b"".join(map(self.words.__getitem__, self.cut(text))) for text in texts]
+
+    def cut(self, text: str) -> list[str]:
+        if "\0" in text or any(wide.search(text) for wide in WIDE_SPACE):
+            return self.split(text)
+        return text.replace(" ", "\0 ").split("\0")
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
