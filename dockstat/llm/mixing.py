@@ -11,6 +11,7 @@ one aggregate over a narrow table, and the rates stay a column of it.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,8 +23,8 @@ from dockstat.sources.tables import read_table
 WORD_BREAK = r"[\s.,]+"
 #: Labelled documents that the classifier is fitted to, at most, and words that it keeps.
 FIT_DOCUMENTS, FIT_WORDS = 20_000, 4096
-#: Documents that must hold a word, and standard deviations by which it must favour a domain.
-MIN_HOLDERS, MIN_DEVIATION = 5, 5.0
+#: Documents that must hold a word; how many times as common it must be in some domain as in all, and by how many standard deviations.
+MIN_HOLDERS, MIN_LIFT, MIN_DEVIATION = 5, 3.0, 5.0
 STEPS, TOLERANCE = 60, 1e-4
 #: Shares of tokens by domain.
 TARGETS = {"clean": 0.92, "poor": 0.06, "toxic": 0.02}
@@ -40,14 +41,17 @@ def domain_labels(labels: DataFrame) -> DataFrame:
 
 
 def word_weights(docs: DataFrame, labelled: DataFrame, domains: list[str]) -> tuple[DataFrame, dict[str, float]]:
-    """Log-likelihood weight ``w_<domain>`` of telling words, at most ``FIT_WORDS``, and the domains' log priors.
+    """Log odds ``w_<domain>`` of telling words, at most ``FIT_WORDS``, and each domain's score for a text without any.
+
+    Words that are only a little more common in one domain are left out: long
+    texts have so many of them that they would outweigh all else.
 
     Every label is used as far as ``FIT_DOCUMENTS`` allows, else a share of
     them by hash of the id.
     """
     total = labelled.count()
-    share = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.lit(int(1_000_000 * min(1.0, 0.95 * FIT_DOCUMENTS / max(total, 1))))
-    chosen = kept(labelled.where(share).dropDuplicates(["doc_id"]))
+    used = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.lit(int(1_000_000 * min(1.0, 0.95 * FIT_DOCUMENTS / max(total, 1))))
+    chosen = kept(labelled.where(used).dropDuplicates(["doc_id"]))
     texts = docs.join(F.broadcast(chosen), "doc_id").select("domain", distinct_words(F.col("text")).alias("words"))
     sizes = {row["domain"]: row["count"] for row in chosen.groupBy("domain").count().collect()}
     n = {d: sizes.get(d, 0) for d in domains}
@@ -57,20 +61,22 @@ def word_weights(docs: DataFrame, labelled: DataFrame, domains: list[str]) -> tu
     )
     expected = {d: F.col("holders") * (n[d] / everything) for d in domains}
     deviation = F.greatest(*(F.abs(F.col(d) - expected[d]) / F.sqrt(expected[d] + 1) for d in domains))
-    weights = {f"w_{d}": F.log((F.col(d) + 0.5) / (n[d] + 1)) - F.log((F.col("holders") + 0.5) / (everything + 1)) for d in domains}
-    telling = (
-        counts.where((F.col("holders") >= MIN_HOLDERS) & (deviation >= MIN_DEVIATION) & (F.col("word") != ""))
+    lift = F.greatest(*((F.col(d) + 0.5) / (expected[d] + 0.5) for d in domains))
+    share = {d: (F.col(d) + 0.5) / (n[d] + 1) for d in domains}
+    telling = kept(
+        counts.where((F.col("holders") >= MIN_HOLDERS) & (lift >= MIN_LIFT) & (deviation >= MIN_DEVIATION) & (F.col("word") != ""))
         .orderBy(deviation.desc(), "word")
         .limit(FIT_WORDS)
-        .select("word", *(w.alias(name) for name, w in weights.items()))
+        .select("word", *(F.log(share[d] / (1 - share[d])).alias(f"w_{d}") for d in domains), *(F.log(1 - share[d]).alias(f"without_{d}") for d in domains))
     )
-    priors = {d: (n[d] + 1) / (everything + len(domains)) for d in domains}
-    return telling, priors
+    without = telling.agg(*(F.sum(f"without_{d}").alias(d) for d in domains)).first()
+    scores = {d: (without[d] or 0.0) + math.log((n[d] + 1) / (everything + len(domains))) for d in domains}
+    return telling.select("word", *(f"w_{d}" for d in domains)), scores
 
 
 def posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str]) -> DataFrame:
     """``doc_id``, ``n_tokens`` and the probability ``p_<domain>`` of each domain."""
-    telling, priors = word_weights(docs, labelled, domains)
+    telling, without = word_weights(docs, labelled, domains)
     found = (
         docs.select("doc_id", F.explode(distinct_words(F.col("text"))).alias("word"))
         .join(F.broadcast(telling), "word")
@@ -80,7 +86,7 @@ def posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str]) -> Data
     )
     words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"\S+"))
     sizes = docs.select("doc_id", words.alias("n")).groupBy("doc_id").agg(F.sum("n").alias("n_tokens"))
-    score = {d: F.coalesce(f"w_{d}", F.lit(0.0)) + F.log(F.lit(priors[d])) for d in domains}
+    score = {d: F.coalesce(f"w_{d}", F.lit(0.0)) + F.lit(without[d]) for d in domains}
     top = F.greatest(*score.values()) if len(domains) > 1 else score[domains[0]]
     parts = {d: F.exp(s - top) for d, s in score.items()}
     whole = reduce(lambda a, b: a + b, parts.values())
@@ -124,7 +130,7 @@ def mixed(docs: DataFrame, labelled: DataFrame, targets: dict[str, float] | None
     ``labelled`` has ``doc_id`` and ``domain``; ``targets`` has a weight for each
     domain. ``copies`` rounds the rate up or down by a hash of the id, with the
     rate as its mean. Rows that share an id are one document. Null and empty
-    texts have no tokens and the domains' average probabilities. Without any
+    texts have no tokens and the probabilities of a text without telling words. Without any
     label all rates are ``max_rate``.
     """
     targets = targets or TARGETS
