@@ -23,7 +23,7 @@ from dockstat.sources.tables import read_table
 WORD_BREAK = r"[\s.,]+"
 #: Labelled documents that the classifier is fitted to, at most, and words that it keeps.
 FIT_DOCUMENTS, FIT_WORDS = 20_000, 4096
-#: Documents that must hold a word; how many times as common it must be in some domain as in all, and by how many standard deviations.
+#: Documents that must hold a word; how many times as common it must be in some domain as in the others, and by how many standard deviations.
 MIN_HOLDERS, MIN_LIFT, MIN_DEVIATION = 5, 3.0, 5.0
 STEPS, TOLERANCE = 60, 1e-4
 #: Shares of tokens by domain.
@@ -61,7 +61,8 @@ def word_weights(docs: DataFrame, labelled: DataFrame, domains: list[str]) -> tu
     )
     expected = {d: F.col("holders") * (n[d] / everything) for d in domains}
     deviation = F.greatest(*(F.abs(F.col(d) - expected[d]) / F.sqrt(expected[d] + 1) for d in domains))
-    lift = F.greatest(*((F.col(d) + 0.5) / (expected[d] + 0.5) for d in domains))
+    elsewhere = {d: (F.col("holders") - F.col(d) + 0.5) / (everything - n[d] + 1) for d in domains}
+    lift = F.greatest(*((F.col(d) + 0.5) / (n[d] + 1) / elsewhere[d] for d in domains))
     share = {d: (F.col(d) + 0.5) / (n[d] + 1) for d in domains}
     telling = kept(
         counts.where((F.col("holders") >= MIN_HOLDERS) & (lift >= MIN_LIFT) & (deviation >= MIN_DEVIATION) & (F.col("word") != ""))
