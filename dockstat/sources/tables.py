@@ -61,6 +61,12 @@ def register_tables(spark: SparkSession, root: str, names=None) -> list[str]:
     return done
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in whatever file system its path names; storage errors are raised."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()).exists(where)
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared scratch folder of the cluster (``spark.checkpoint.dir``).
 

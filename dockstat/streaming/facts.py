@@ -11,6 +11,7 @@ from dockstat import schemas
 from dockstat.functions.timeutil import utc_date, utc_hour
 from dockstat.operators import aggregates as A
 from dockstat.operators import facts as Fa
+from dockstat.sources.tables import path_exists
 from dockstat.streaming.runner import batch_partition, run, write_batch
 
 
@@ -92,7 +93,7 @@ def start_dedup_stream(raw_stream: DataFrame, out_path: str, checkpoint: str, tr
             dates = [r["measurement_date"] for r in fresh.select("measurement_date").distinct().collect()]
             if not dates:
                 return
-            if _exists(spark, out_path):
+            if path_exists(spark, out_path):
                 seen = (
                     spark.read.parquet(out_path)
                     .filter(F.col("measurement_date").isin(dates) & (F.col("batch_id") != batch_id))
@@ -142,14 +143,3 @@ def read_latest_state(spark: SparkSession, state_path: str) -> DataFrame:
         f"{f.name} {f.dataType.simpleString()}" for f in schemas.FACT_STATION_AVAILABILITY.fields if f.name in Fa.LATEST_STATE_COLUMNS
     )
     return spark.read.schema(schema).parquet(os.path.join(state_path, f"version={current['version']}")).select(*Fa.LATEST_STATE_COLUMNS)
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether a table folder has been written (has its success marker or any files)."""
-    if "://" not in path:
-        return os.path.isdir(path) and any(not n.startswith(".") for n in os.listdir(path))
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except Exception:
-        return False

@@ -1,11 +1,11 @@
 """Streaming consumer: broker messages into the raw status and information tables.
 
-Messages are de-duplicated on their identity ``(topic, partition, offset)``
-within a watermark on the broker timestamp, which bounds the state: a
-redelivered copy carries its original timestamp, so once the watermark has
-passed it, the copy is late and dropped as well. Each micro-batch writes
-status rows, information rows and quarantined messages under its batch id,
-so a replayed batch replaces its own rows.
+Each message is loaded once by its identity ``(topic, partition, offset)``,
+however late it arrives. The identities of loaded messages are kept in a table
+by message date; a copy carries its original timestamp, so a micro-batch is
+compared with the dates it holds and no others. Each micro-batch writes status
+rows, information rows, quarantined messages and, last, its identities under
+its batch id, so a replayed batch replaces its own rows.
 """
 
 from __future__ import annotations
@@ -18,11 +18,10 @@ from pyspark.sql import types as T
 
 from dockstat import schemas
 from dockstat.sources import messages as M
+from dockstat.sources.tables import path_exists
 from dockstat.streaming.runner import batch_partition, run, write_batch
 
-# How far behind the newest broker time a redelivered copy may arrive and
-# still be recognised (the broker's retention is a week).
-DEFAULT_DEDUP_DELAY = "14 days"
+LOADED = "loaded_messages"
 
 
 def start_message_ingest(
@@ -30,7 +29,6 @@ def start_message_ingest(
     root: str,
     checkpoint: str,
     trigger: dict | None = None,
-    dedup_delay: str = DEFAULT_DEDUP_DELAY,
     topics=M.LOADED_TOPICS,
 ):
     """Load both topics into ``root/raw_station_status`` and ``root/raw_station_info``.
@@ -41,21 +39,15 @@ def start_message_ingest(
     pass ``{"processingTime": "5 seconds"}`` for a continuous consumer that
     flushes every five seconds.
     """
-    unique = (
-        messages_stream.filter(F.col("topic").isin(*topics))
-        .withWatermark("timestamp", dedup_delay)
-        .dropDuplicatesWithinWatermark(M.MESSAGE_ID)
-    )
+    wanted = messages_stream.filter(F.col("topic").isin(*topics))
     status_path = os.path.join(root, "raw_station_status")
     info_path = os.path.join(root, "raw_station_info")
     quarantine_path = os.path.join(root, "quarantine")
+    loaded_path = os.path.join(root, LOADED)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = unloaded(batch, loaded_path, batch_id).persist()
         try:
-            if batch.isEmpty():
-                # Micro-batches without data run only to advance the watermark.
-                return
             bad = None
             if M.STATUS_TOPIC in topics:
                 status = M.to_raw_status(batch)
@@ -67,18 +59,35 @@ def start_message_ingest(
                 q = M.quarantine(batch, M.INFO_TOPIC)
                 bad = q if bad is None else bad.unionByName(q)
             write_batch(batch_partition(bad, batch_id), quarantine_path, ["batch_id"])
+            write_batch(batch_partition(batch.select(*M.MESSAGE_ID, message_date()), batch_id), loaded_path, ["message_date", "batch_id"])
         finally:
             batch.unpersist()
 
-    writer = unique.writeStream.foreachBatch(each_batch)
+    writer = wanted.writeStream.foreachBatch(each_batch)
     return run(writer, checkpoint, trigger)
 
 
+def message_date():
+    return F.to_date("timestamp").alias("message_date")
+
+
+def unloaded(batch: DataFrame, loaded_path: str, batch_id: int) -> DataFrame:
+    """One copy of each message of a micro-batch that no other batch has loaded."""
+    spark = batch.sparkSession
+    unique = batch.dropDuplicates(M.MESSAGE_ID)
+    if not path_exists(spark, loaded_path):
+        return unique
+    dates = [row["message_date"] for row in batch.select(message_date()).distinct().collect()]
+    schema = "topic string, partition int, offset long, message_date date, batch_id long"
+    seen = spark.read.schema(schema).parquet(loaded_path).filter(F.col("message_date").isin(dates) & (F.col("batch_id") != batch_id))
+    return unique.join(seen.select(*M.MESSAGE_ID), M.MESSAGE_ID, "left_anti")
+
+
 def read_loaded(spark: SparkSession, root: str, table: str) -> DataFrame:
     """Read a raw table written by :func:`start_message_ingest` (without the batch column)."""
     schema = schemas.TABLES[table]
     path = os.path.join(root, table)
-    if not os.path.isdir(path) and "://" not in path:
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     with_batch = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType(), True)])
     return spark.read.schema(with_batch).parquet(path).select(*schema.fieldNames())
