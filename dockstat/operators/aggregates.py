@@ -189,7 +189,8 @@ def daily_stats(fact: DataFrame, sample_minutes: float = 1, as_of=DEFAULT_AS_OF)
         )
     )
     hour = F.floor(F.pmod(F.col("chunk"), F.lit(86400)) / 3600).cast("int")
-    hour_occ = F.col("sum_occ") / F.col("n")
+    # Rounded, as sums of equal readings differ in the last digit and would not tie.
+    hour_occ = F.round(F.col("sum_occ") / F.col("n"), 9)
 
     def peak(span):
         inside = hour.between(*span)

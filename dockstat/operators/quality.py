@@ -41,7 +41,7 @@ def check_freshness(raw: DataFrame, as_of, minutes: int = 10) -> DataFrame:
     """Error unless some raw row was ingested in the ``minutes`` up to ``as_of``."""
     end = to_epoch_seconds(as_of)
     t = F.col("ingestion_timestamp")
-    agg = raw.agg(F.count_if((t > F.lit(end - minutes * 60)) & (t <= F.lit(end))).alias("o"))
+    agg = raw.filter((t > F.lit(end - minutes * 60)) & (t <= F.lit(end))).agg(F.count(F.lit(1)).alias("o"))
     return _rows(agg, _row("freshness", F.col("o"), F.lit(1), "error", F.col("o") >= 1))
 
 
@@ -63,8 +63,9 @@ def check_nulls(messages: DataFrame, as_of, limit: int = 100) -> DataFrame:
     Runs on the messages themselves, before defaults replace missing values.
     """
     end = to_epoch_seconds(as_of)
-    recent = distinct_messages(messages).filter(
-        (F.col("timestamp") > ts_lit(end - SECONDS_PER_HOUR)) & (F.col("timestamp") <= ts_lit(end))
+    # Copies of a message are equal, so the time filter can go first and reach the scan.
+    recent = distinct_messages(
+        messages.filter((F.col("timestamp") > ts_lit(end - SECONDS_PER_HOUR)) & (F.col("timestamp") <= ts_lit(end)))
     )
     agg = null_count_messages(recent).agg(
         F.count_if("null_bikes").alias("b"), F.count_if("null_docks").alias("d")

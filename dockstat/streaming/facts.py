@@ -53,10 +53,8 @@ def start_hourly_stream(raw_stream: DataFrame, partials_path: str, hourly_path:
             write_batch(partials, partials_path, ["date", "hour", "batch_id"], ["station_id", "hour_epoch"])
         finally:
             partials.unpersist()
-        hours = None
-        for d, h in touched:
-            cond = (F.col("date") == F.lit(d)) & (F.col("hour") == F.lit(h))
-            hours = cond if hours is None else hours | cond
+        dates = sorted({d for d, _ in touched})
+        hours = F.col("date").isin(dates) & F.concat_ws(" ", "date", "hour").isin([f"{d} {h}" for d, h in touched])
         stored = spark.read.parquet(partials_path).filter(hours)
         hourly = A.merge_hourly_partials(stored.drop("date", "hour", "batch_id"), as_of)
         write_batch(hourly, hourly_path, ["date", "hour"], ["station_id", "hour_timestamp"])

@@ -33,3 +33,19 @@ def test_late_messages_load_once_across_a_restart(spark, tmp_dir, scheme):
     old = [message(1, i, 8) for i in range(7)]
     assert deliver(old + new[:3]) == 12
     assert deliver(old[:4]) == 12
+
+
+def test_hourly_stream_takes_thousands_of_hours_in_one_batch(spark, tmp_dir):
+    from pyspark.sql import functions as F
+
+    from dockstat import schemas
+    from dockstat.streaming import facts
+
+    source, partials, hourly = (os.path.join(tmp_dir, name) for name in ("raw", "partials", "hourly"))
+    schema = schemas.TABLES["raw_station_status"]
+    seconds = (F.lit(1_690_000_000) + F.col("id") * 3600).cast("long")
+    values = {"station_id": F.lit("7"), "last_reported": seconds, "ingestion_timestamp": seconds, "ingestion_date": F.to_date(F.timestamp_seconds(seconds))}
+    rows = spark.range(600).select(*(values.get(f.name, F.lit("0" if f.dataType.simpleString() == "string" else 0)).cast(f.dataType).alias(f.name) for f in schema))
+    rows.coalesce(1).write.parquet(source)
+    facts.start_hourly_stream(spark.readStream.schema(rows.schema).parquet(source), partials, hourly, os.path.join(tmp_dir, "checkpoint"))
+    assert spark.read.parquet(hourly).count() == 600
