@@ -17,29 +17,42 @@ from dockstat.functions.timeutil import flag
 CRITICAL_FREE_SHARE = 0.2
 
 
+# Only standard JSON: Spark's reader also takes single quotes and NaN unless told otherwise.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def is_json_value(text: Column) -> Column:
+    """True when ``text`` is exactly one JSON value (object, array, string, number, literal).
+
+    The text is parsed as the first of two array elements, the second being
+    its own hash. Anything after a complete value, a closing bracket
+    included, keeps the hash from being read as the second of two.
+    """
+    mark = F.xxhash64(text).cast("string")
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(","), mark, F.lit("]")), "array<string>", STRICT_JSON)
+    return F.coalesce((F.size(pair) == 2) & (F.get(pair, F.lit(1)) == mark), F.lit(False))
+
+
+def is_json_object(text: Column) -> Column:
+    """True when ``text`` is exactly one JSON object."""
+    return F.coalesce(text.rlike("^[ \\t\\r\\n]*\\{"), F.lit(False)) & is_json_value(text)
+
+
 def json_int_sum(elements: Column, key: str) -> Column:
-    """Sum of the JSON-integer values of ``key`` over an array of JSON objects.
+    """Sum of the JSON-integer values of the top-level ``key`` over the objects of an ``array<variant>``.
 
-    ``elements`` is an ``array<string>`` from ``from_json(text, 'array<string>')``,
-    in which Spark re-serialises every element as compact JSON. A key whose
-    value is a JSON integer therefore appears as ``"key":123`` followed by
-    ``,`` or ``}``; strings, decimals, nulls and absent keys add 0.
+    Other elements, other types of value and absent keys add 0.
     """
-    pattern = '[{,]"' + key + '":(-?[0-9]+)[,}]'
-    return F.coalesce(
-        F.aggregate(
-            elements,
-            F.lit(0),
-            lambda acc, e: acc
-            + F.coalesce(F.regexp_extract(e, pattern, 1).try_cast("int"), F.lit(0)),
-        ),
-        F.lit(0),
-    )
+    def value(element: Column) -> Column:
+        kind = F.schema_of_variant(F.try_variant_get(element, f"$.{key}", "variant"))
+        return F.when(kind == "BIGINT", F.try_variant_get(element, f"$.{key}", "int"))
+
+    return F.coalesce(F.aggregate(elements, F.lit(0), lambda acc, e: acc + F.coalesce(value(e), F.lit(0))), F.lit(0))
 
 
 def bike_type_elements(types_text: Column) -> Column:
-    """Parse the bike-types JSON text into its array elements (NULL unless a JSON array)."""
-    return F.from_json(types_text, "array<string>")
+    """The elements of the bike-types JSON text (NULL unless it is exactly one JSON array)."""
+    return F.when(is_json_value(types_text), F.from_json(types_text, "array<variant>", STRICT_JSON))
 
 
 # The feed's two usual shapes of the bike-types list, matched on the raw text

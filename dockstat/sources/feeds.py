@@ -48,27 +48,13 @@ def _integer_text(text: Column) -> Column:
     return F.when(F.trim(text).rlike("^-?[0-9]+$"), F.trim(text).try_cast("long"))
 
 
-def is_json_value(text: Column) -> Column:
-    """True when ``text`` is exactly one JSON value (object, array, string, number, literal).
+def parse_documents(snapshots: DataFrame) -> DataFrame:
+    """Add the parsed parts of each document: ``_top`` with ``last_updated`` and ``data``, and ``_stations``.
 
-    The text is parsed as the value of a one-field wrapper object, so
-    trailing content after a complete value makes it invalid.
+    ``data`` is NULL unless it is an object, and ``_stations`` unless it is an array.
     """
-    wrapped = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "struct<v:string>").getField("v")
-    return F.coalesce(wrapped.isNotNull() | (F.trim(text) == "null"), F.lit(False))
-
-
-def is_json_object(text: Column) -> Column:
-    """True when ``text`` is exactly one JSON object."""
-    return is_json_value(text) & F.json_object_keys(text).isNotNull()
-
-
-def parse_documents(snapshots: DataFrame) -> DataFrame:
-    """Add the parsed parts of each document: top-level keys, ``data``, stations and ``last_updated``."""
-    top = F.from_json(F.col("body"), "struct<last_updated:string, data:string>")
-    return snapshots.withColumn("_keys", F.json_object_keys("body")).withColumn("_top", top).withColumn(
-        "_stations", F.from_json(F.col("_top.data"), "struct<stations:array<string>>").getField("stations")
-    )
+    top = F.from_json(F.col("body"), "struct<last_updated:string, data:struct<stations:array<string>>>", C.STRICT_JSON)
+    return snapshots.withColumn("_top", top).withColumn("_stations", F.col("_top.data.stations"))
 
 
 def validate_feed(snapshots: DataFrame) -> DataFrame:
@@ -82,14 +68,11 @@ def validate_feed(snapshots: DataFrame) -> DataFrame:
     parsed station entries in ``_stations`` for the explode steps.
     """
     p = parse_documents(snapshots)
-    data_is_object = F.coalesce(F.array_contains("_keys", "data"), F.lit(False)) & F.json_object_keys(
-        F.col("_top.data")
-    ).isNotNull()
     reason = (
         F.when(F.col("http_status").isNull(), "transport_error")
         .when(F.col("http_status") != 200, "http_status")
-        .when(~is_json_object(F.col("body")), "bad_json")
-        .when(~data_is_object, "no_data")
+        .when(~C.is_json_object(F.col("body")), "bad_json")
+        .when(F.col("_top.data").isNull(), "no_data")
         .when(F.col("_stations").isNull(), "no_stations")
     )
     accepted = reason.isNull()
@@ -117,7 +100,7 @@ def feed_health(snapshots: DataFrame) -> DataFrame:
     array there, else 0.
     """
     p = parse_documents(snapshots)
-    healthy = (F.col("http_status") == 200) & is_json_value(F.col("body"))
+    healthy = (F.col("http_status") == 200) & C.is_json_value(F.col("body"))
     return p.select(
         "url",
         F.when(F.col("url").contains("status"), "station_status").otherwise("station_information").alias("endpoint"),

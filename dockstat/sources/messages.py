@@ -16,7 +16,7 @@ from dockstat import schemas
 
 from dockstat.functions import columns as C
 from dockstat.functions.timeutil import utc_date
-from dockstat.sources.feeds import is_json_object, is_json_value
+from dockstat.sources.tables import path_exists
 
 STATUS_TOPIC = "station_status"
 INFO_TOPIC = "station_information"
@@ -34,6 +34,14 @@ INFO_VALUE = (
 )
 
 
+def _next_offset(spark: SparkSession, path: str) -> int:
+    """One more than the largest offset in a message folder; 0 for a new one."""
+    if not path_exists(spark, path):
+        return 0
+    last = spark.read.schema(schemas.FEED_MESSAGES).parquet(path).agg(F.max("offset")).first()[0]
+    return 0 if last is None else last + 1
+
+
 def write_messages(
     messages: DataFrame,
     path: str | None = None,
@@ -47,10 +55,12 @@ def write_messages(
     ``topic`` column picks its topic; the broker's partitioner hashes the
     key, so one station keeps one partition); producer settings such as
     ``kafka.acks=all`` pass through ``options``. Otherwise each message gets
-    the ``partition`` its key hashes to (one of ``partitions``), and the
-    folder is partitioned by topic and partition. Writes are rebalanced, so
-    a busy station's partition is split over several files rather than one
-    task, and files are sorted by key.
+    the ``partition`` its key hashes to (one of ``partitions``), an
+    ``offset`` above all that the folder holds, and the time of writing, and
+    the folder is partitioned by topic and partition. Writes are rebalanced,
+    so a busy station's partition is split over several files rather than
+    one task, and files are sorted by key. Offsets are unique, with gaps;
+    only one writer may append to a folder at a time.
     """
     if kafka_servers:
         writer = messages.select("topic", "key", "value").write.format("kafka").option("kafka.bootstrap.servers", kafka_servers)
@@ -62,6 +72,8 @@ def write_messages(
     (
         keyed.hint("rebalance", "topic", "partition")
         .sortWithinPartitions("topic", "partition", "key")
+        .withColumn("offset", F.monotonically_increasing_id() + F.lit(_next_offset(messages.sparkSession, path)))
+        .withColumn("timestamp", F.current_timestamp())
         .write.mode("append")
         .partitionBy("topic", "partition")
         .parquet(path)
@@ -88,7 +100,7 @@ def read_messages(spark: SparkSession, source: str, topics=LOADED_TOPICS, stream
 def _json_fragment(text: Column) -> Column:
     """``text`` itself when it is one JSON value, else ``text`` as a JSON string."""
     quoted = F.regexp_extract(F.to_json(F.struct(text.alias("x"))), '^\\{"x":(.*)\\}$', 1)
-    return F.when(is_json_value(text), text).otherwise(quoted)
+    return F.when(C.is_json_value(text), text).otherwise(quoted)
 
 
 def encode_messages(rows: DataFrame, topic: str, fields: list[str], list_fields=()) -> DataFrame:
@@ -118,7 +130,7 @@ def message_text(messages: DataFrame) -> DataFrame:
     """Add ``_text`` (the value as a string) and ``_decoded`` (valid UTF-8 holding one JSON object)."""
     text = F.col("value").cast("string")
     return messages.withColumn("_text", text).withColumn(
-        "_decoded", F.coalesce(F.is_valid_utf8(text) & is_json_object(text), F.lit(False))
+        "_decoded", F.coalesce(F.is_valid_utf8(text) & C.is_json_object(text), F.lit(False))
     )
 
 

@@ -60,6 +60,10 @@ def test_hand_worked_facts(spark):
         ('[{"mechanical":"5","ebike":2}]', 0, 2),
         ('[{"mechanical":2.5,"ebike":1}]', 0, 1),
         ('{"mechanical":1,"ebike":1}', 0, 0),
+        ('[{"mechanical":3,"ebike":2}] junk', 0, 0),
+        ('["{\\"mechanical\\":4}"]', 0, 0),
+        ('[{"other":{"mechanical":5}}]', 0, 0),
+        ('["x",{"mechanical":6},7,{"ebike":1}]', 6, 1),
         ("[]", 0, 0),
         ("", 0, 0),
         ("null", 0, 0),
