@@ -31,8 +31,8 @@ from dockstat.sources.tables import read_table
 #: Contractions, words, numbers and symbols with a leading space; then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
-#: Encoded words that a worker keeps, characters of text encoded together, and bytes merged by one queue.
-CACHED_WORDS, TEXT_BLOCK, MERGE_BLOCK = 300_000, 1 << 24, 1 << 21
+#: Encoded words that a worker keeps, characters of text encoded together, bytes merged by one queue, and pairs looked up together.
+CACHED_WORDS, TEXT_BLOCK, MERGE_BLOCK, RANK_BLOCK = 150_000, 1 << 23, 1 << 20, 1 << 16
 WORD_BITS = 256
 #: A space with white space or an end of the text beside it.
 WIDE_SPACE = re.compile(r" (?:\s|\Z)"), re.compile(r"[^\S ] |\A ")
@@ -45,8 +45,9 @@ class RankQueue:
     def __init__(self, ranks: np.ndarray):
         """``ranks`` holds the rank at each position, or ``NO_RANK``."""
         self.order = np.argsort(ranks, kind="stable").astype(np.int32)
-        used, starts = np.unique(ranks[self.order], return_index=True)
-        self.first = dict(zip(used.tolist(), zip(starts.tolist(), [*starts[1:].tolist(), len(ranks)])))
+        ordered = ranks[self.order]
+        starts = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[: len(ranks)])
+        self.first = dict(zip(ordered[starts].tolist(), zip(starts.tolist(), [*starts[1:].tolist(), len(ranks)])))
         self.first.pop(NO_RANK, None)
         self.later: dict[int, list[int]] = {}
         self.words: dict[int, int] = {}
@@ -82,12 +83,17 @@ class RankQueue:
         return rank, positions
 
 
+@lru_cache(maxsize=2)
+def token_bytes(vocabulary: bytes) -> dict[int, bytes]:
+    """The bytes of each token by rank; all that decoding needs."""
+    return {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, vocabulary.splitlines())}
+
+
 class Codec:
     """A vocabulary, and a bounded memory of encoded words."""
 
     def __init__(self, vocabulary: bytes):
-        self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
-        self.tokens = {rank: token for token, rank in self.ranks.items()}
+        self.ranks = {token: rank for rank, token in token_bytes(vocabulary).items()}
         self.of_byte = np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
         rank_of = self.ranks.get
         joins = sorted(
@@ -116,8 +122,9 @@ class Codec:
         opens[starts] = True
         after, before = np.arange(1, n + 1, dtype=np.int32), np.arange(-1, n, dtype=np.int32)
         pair = np.full(n, NO_RANK, np.int32)
-        inner = np.flatnonzero(~opens[1:])
-        pair[inner] = self.rank(token[inner], token[inner + 1])
+        for a in range(0, n - 1, RANK_BLOCK):
+            b = min(a + RANK_BLOCK, n - 1)
+            pair[a:b] = np.where(opens[a + 1 : b + 1], NO_RANK, self.rank(token[a:b], token[a + 1 : b + 1]))
         alive = np.ones(n, bool)
         queue = RankQueue(pair)
         while queue.summary:
@@ -152,18 +159,20 @@ class Codec:
         """Encode words and remember them, by way of their distinct pieces."""
         plain = {word for word in words if word[1:].isalpha() and word[0] == " "}
         split = {word: self.split(word) for word in words - plain}
-        pieces = list(plain.union(*split.values()) - self.words.keys())
-        raw = list(map(str.encode, pieces))
-        ranks = list(map(self.ranks.get, raw))
-        self.words.update((piece, rank.to_bytes(4, "little")) for piece, rank in zip(pieces, ranks) if rank is not None)
-        block, size = [], 0
-        for i, rank in enumerate(ranks):
-            if rank is None:
-                block.append(i)
-                size += len(raw[i])
-            if block and (size >= MERGE_BLOCK or i == len(ranks) - 1):
-                self.words.update(zip([pieces[k] for k in block], self.merge([raw[k] for k in block])))
-                block, size = [], 0
+        block: dict[str, bytes] = {}
+        size = 0
+        for piece in plain.union(*split.values()) - self.words.keys():
+            raw = piece.encode()
+            if (rank := self.ranks.get(raw)) is not None:
+                self.words[piece] = rank.to_bytes(4, "little")
+                continue
+            block[piece] = raw
+            size += len(raw)
+            if size >= MERGE_BLOCK:
+                self.words.update(zip(block, self.merge(list(block.values()))))
+                block, size = {}, 0
+        if block:
+            self.words.update(zip(block, self.merge(list(block.values()))))
         for word, parts in split.items():
             self.words[word] = b"".join([self.words[part] for part in parts])
 
@@ -188,9 +197,6 @@ class Codec:
             return self.split(text)
         return text.replace(" ", "\0 ").split("\0")
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
-
 
 @lru_cache(maxsize=2)
 def codec(vocabulary: bytes) -> Codec:
@@ -233,8 +239,8 @@ def decode(docs: DataFrame, vocabulary: str | None = None, ids_col: str = "token
 
     @F.arrow_udf("binary")
     def text(ids: pa.Array) -> pa.Array:
-        own, values, ends = codec(shared.value), ids.flatten().to_numpy(), np.append(0, np.cumsum(ids.value_lengths()))
-        return pa.array([own.decode(values[a:b].tolist()) for a, b in zip(ends[:-1], ends[1:])], pa.binary())
+        token, values, ends = token_bytes(shared.value).__getitem__, ids.flatten().to_numpy(), np.append(0, np.cumsum(ids.value_lengths()))
+        return pa.array([b"".join(map(token, values[a:b].tolist())) for a, b in zip(ends[:-1], ends[1:])], pa.binary())
 
     return docs.withColumn(bytes_col, text(F.coalesce(ids_col, F.array().cast("array<int>"))))
 
