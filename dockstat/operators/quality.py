@@ -119,23 +119,18 @@ def check_raw_fact_parity(raw: DataFrame, fact: DataFrame) -> DataFrame:
     return _rows(one, _row("raw_fact_parity", facts, raws, "info", facts == raws))
 
 
-def quality_report(raw: DataFrame, fact: DataFrame, messages: DataFrame, as_of) -> DataFrame:
+def quality_report(raw: DataFrame, fact: DataFrame, messages: DataFrame, as_of, min_stations: int = 1000) -> DataFrame:
     """All runtime checks together: freshness, coverage, fact populated and the two null checks."""
     return (
         check_freshness(raw, as_of)
-        .unionByName(check_station_coverage(raw))
+        .unionByName(check_station_coverage(raw, min_stations))
         .unionByName(check_fact_populated(fact))
         .unionByName(check_nulls(messages, as_of))
     )
 
 
-def enforce(report: DataFrame) -> list:
-    """Collect a (small) report and raise :class:`QualityGateError` if an error check failed.
-
-    Returns the collected rows so callers can log every result first.
-    """
-    rows = report.collect()
-    failed = [r["check"] for r in rows if r["severity"] == "error" and not r["passed"]]
+def enforce(checks: list) -> None:
+    """Raise :class:`QualityGateError` if an error check failed; ``checks`` are the collected rows of a report."""
+    failed = [r["check"] for r in checks if r["severity"] == "error" and not r["passed"]]
     if failed:
-        raise QualityGateError("quality checks failed: " + ", ".join(failed))
-    return rows
+        raise QualityGateError("error checks failed: " + ", ".join(failed))

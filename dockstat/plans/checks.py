@@ -41,7 +41,10 @@ def check_raw_fact_parity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.check_raw_fact_parity(raw, status_to_fact(raw))
 
 
-def quality_report_job(spark: SparkSession, data_dir: str, as_of=LIVE_CHECK_TIME) -> DataFrame:
-    """All runtime checks in one report (the caller may :func:`~dockstat.operators.quality.enforce` it)."""
+def quality_report_job(spark: SparkSession, data_dir: str, as_of=LIVE_CHECK_TIME, min_stations: int = 1000, stop_on_error: bool = False) -> DataFrame:
+    """All runtime checks in one report; with ``stop_on_error`` a failed error check fails the run."""
     raw = raw_status(spark, data_dir)
-    return Q.quality_report(raw, status_to_fact(raw), read_table(spark, data_dir, "feed_messages"), as_of)
+    report = Q.quality_report(raw, status_to_fact(raw), read_table(spark, data_dir, "feed_messages"), as_of, min_stations)
+    if stop_on_error:
+        Q.enforce(report.collect())
+    return report

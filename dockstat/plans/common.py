@@ -46,8 +46,7 @@ def write_partitioned(spark: SparkSession, df: DataFrame, label: str, partition_
 
 def write_whole(spark: SparkSession, df: DataFrame, label: str, sort_cols=None, schema=None) -> tuple[str, DataFrame]:
     """Write ``df`` as one complete table in a fresh folder and read it back."""
-    path = new_work_dir(spark, label)
-    replace_table(df, path, list(sort_cols) if sort_cols else None)
+    path = replace_table(df, new_work_dir(spark, label), list(sort_cols) if sort_cols else None)
     return path, read_back(spark, path, df.columns, schema or df.schema)
 
 

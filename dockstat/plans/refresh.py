@@ -5,13 +5,14 @@ One run does the data steps of the five-minute schedule as Spark jobs:
 1. feed health of the latest fetch of each feed;
 2. ingest: landed documents into raw rows (rejects quarantined) and a
    bounded drain of the message log into the raw tables;
-3. the quality gate over the raw status table, its facts and the messages;
-4. if no error check failed, rebuild the station summary (replaced whole);
-5. row counts of the raw, fact, hourly and summary layers.
+3. facts of the stored and the newly loaded raw rows, each reading once,
+   whether it came by document, by message or both;
+4. the quality gate over these raw rows, their facts and the messages;
+5. if no error check failed, rebuild the station summary (replaced whole);
+6. row counts of the raw, fact, hourly and summary layers.
 
 It returns one row per step with its outcome. A failed gate skips the
-rebuild instead of raising, so the report is always complete; use
-:func:`dockstat.operators.quality.enforce` to fail hard instead.
+rebuild instead of failing the run, so the report is always complete.
 """
 
 from __future__ import annotations
@@ -21,11 +22,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockstat import schemas
 from dockstat.operators import aggregates as A
 from dockstat.operators import dimensions as D
 from dockstat.operators import quality as Q
-from dockstat.operators.facts import status_to_fact
-from dockstat.plans.common import LIVE_CHECK_TIME, raw_info, raw_status
+from dockstat.operators.facts import dedup_readings, status_to_fact
+from dockstat.plans.common import FACT_SCHEMA, LIVE_CHECK_TIME, raw_info, raw_status, read_back
 from dockstat.sources import feeds as Fd
 from dockstat.sources.tables import append_table, new_work_dir, read_table, replace_table
 from dockstat.streaming import ingest as SI
@@ -34,7 +36,13 @@ from dockstat.streaming.runner import read_stream
 REPORT_SCHEMA = "step string, status string, detail string, row_count bigint"
 
 
-def refresh_run_job(spark: SparkSession, data_dir: str, as_of=LIVE_CHECK_TIME) -> DataFrame:
+def stored(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """A raw table that this run wrote under ``root``."""
+    schema = schemas.TABLES[table]
+    return read_back(spark, os.path.join(root, table), schema.fieldNames(), schema)
+
+
+def refresh_run_job(spark: SparkSession, data_dir: str, as_of=LIVE_CHECK_TIME, min_stations: int = 1000) -> DataFrame:
     """Run the scheduled refresh over a data folder and report each step."""
     work = new_work_dir(spark, "refresh_run")
     steps = []
@@ -55,37 +63,39 @@ def refresh_run_job(spark: SparkSession, data_dir: str, as_of=LIVE_CHECK_TIME) -
         append_table(Fd.explode_info_feed(validated), os.path.join(landed, "raw_station_info"), "ingestion_date", ["station_id"])
     finally:
         validated.unpersist()
-    n_landed = spark.read.parquet(os.path.join(landed, "raw_station_status")).count()
-    steps.append(("ingest_snapshots", "ok", "status rows from accepted documents", n_landed))
+    landed_status = stored(spark, landed, "raw_station_status")
+    steps.append(("ingest_snapshots", "ok", "status rows from accepted documents", landed_status.count()))
 
     consumed = os.path.join(work, "consumed")
     SI.start_message_ingest(read_stream(spark, data_dir, "feed_messages"), consumed, os.path.join(work, "_checkpoint"))
-    n_msgs = SI.read_loaded(spark, consumed, "raw_station_status").count()
-    steps.append(("drain_messages", "ok", "status rows loaded from messages", n_msgs))
+    consumed_status = SI.read_loaded(spark, consumed, "raw_station_status")
+    steps.append(("drain_messages", "ok", "status rows loaded from messages", consumed_status.count()))
 
-    raw = raw_status(spark, data_dir)
-    fact = status_to_fact(raw)
-    report = Q.quality_report(raw, fact, read_table(spark, data_dir, "feed_messages"), as_of).collect()
-    failed = [r["check"] for r in report if r["severity"] == "error" and not r["passed"]]
+    raw = raw_status(spark, data_dir).unionByName(landed_status).unionByName(consumed_status)
+    info = raw_info(spark, data_dir).unionByName(stored(spark, landed, "raw_station_info")).unionByName(SI.read_loaded(spark, consumed, "raw_station_info"))
+    fact_path = os.path.join(work, "fact_station_availability")
+    append_table(dedup_readings(status_to_fact(raw)), fact_path, "measurement_date", ["station_id", "measurement_time"])
+    fact = read_back(spark, fact_path, FACT_SCHEMA.fieldNames(), FACT_SCHEMA)
+
+    report = Q.quality_report(raw, fact, read_table(spark, data_dir, "feed_messages"), as_of, min_stations).collect()
     for r in report:
         steps.append((f"check_{r['check']}", "passed" if r["passed"] else f"failed_{r['severity']}",
                       f"observed {r['observed']} / threshold {r['threshold']}", int(r["observed"])))
 
-    if failed:
-        steps.append(("rebuild_summary", "skipped", "error checks failed: " + ", ".join(failed), 0))
-        n_summary = 0
+    n_summary = 0
+    try:
+        Q.enforce(report)
+    except Q.QualityGateError as failure:
+        steps.append(("rebuild_summary", "skipped", str(failure), 0))
     else:
-        current = D.current_stations(D.build_dim_stations(raw_info(spark, data_dir), built_at=as_of))
-        summary = A.station_summary(fact, current, as_of)
-        summary_path = os.path.join(work, "agg_station_summary")
-        replace_table(summary, summary_path, ["station_id"])
-        n_summary = spark.read.parquet(summary_path).count()
+        current = D.current_stations(D.build_dim_stations(info, built_at=as_of))
+        version = replace_table(A.station_summary(fact, current, as_of), os.path.join(work, "agg_station_summary"), ["station_id"])
+        n_summary = spark.read.parquet(version).count()
         steps.append(("rebuild_summary", "ok", "summary replaced", n_summary))
 
-    counts = raw.agg(F.count(F.lit(1)).alias("n")).first()["n"]
     hourly = A.hourly_stats(fact, as_of).count()
-    steps.append(("count_raw_station_status", "ok", "rows", counts))
-    steps.append(("count_fact_station_availability", "ok", "rows", counts))
+    steps.append(("count_raw_station_status", "ok", "rows", raw.count()))
+    steps.append(("count_fact_station_availability", "ok", "rows", fact.count()))
     steps.append(("count_agg_hourly_stats", "ok", "rows", hourly))
-    steps.append(("count_agg_station_summary", "ok", "rows" if not failed else "not rebuilt", n_summary))
+    steps.append(("count_agg_station_summary", "ok", "rows" if n_summary else "not rebuilt", n_summary))
     return spark.createDataFrame(steps, REPORT_SCHEMA)

@@ -10,6 +10,7 @@ shared checkpoint folder (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 import os
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -144,11 +145,24 @@ def drop_partitions(spark: SparkSession, path: str, partition_col: str, values)
     return removed
 
 
-def replace_table(df: DataFrame, path: str, sort_cols: list[str] | None = None) -> None:
-    """Replace a whole table. Spark writes to a staging folder and commits at the end.
+def replace_table(df: DataFrame, path: str, sort_cols: list[str] | None = None) -> str:
+    """Replace a whole table by a new version in its own folder under ``path``; return that folder.
 
-    Use a fresh ``path`` per version (and repoint readers) when the table may be
-    read while it is replaced.
+    :func:`current_version` finds the newest complete version, so readers
+    keep the old one until the new one is written, and for good if the write
+    fails. Old versions are left to the storage's own retention.
     """
+    version = f"{path.rstrip('/')}/version-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     out = df.sortWithinPartitions(*sort_cols) if sort_cols else df
-    out.write.mode("overwrite").parquet(path)
+    out.write.parquet(version)
+    return version
+
+
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """Folder of the newest complete version of a table that :func:`replace_table` writes, or None."""
+    if not path_exists(spark, path):
+        return None
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folders = where.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(where)
+    versions = sorted((f.getPath().toString() for f in folders if f.getPath().getName().startswith("version-")), reverse=True)
+    return next((v for v in versions if path_exists(spark, f"{v}/_SUCCESS")), None)

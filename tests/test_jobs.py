@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from dockstat.operators.facts import status_to_fact
-from dockstat.plans import ingest, refresh, reports, streams
-from dockstat.sources.tables import read_table
+from dockstat.operators.quality import QualityGateError
+from dockstat.plans import checks, ingest, refresh, reports, streams
+from dockstat.sources.tables import current_version, read_table, replace_table
 
 
 @pytest.fixture(scope="module")
@@ -101,7 +102,8 @@ def test_refresh_run_reports_every_step(spark, small):
               "rebuild_summary", "count_raw_station_status", "count_agg_station_summary"):
         assert s in steps
     raw_rows = read_table(spark, small, "raw_station_status").count()
-    assert steps["count_raw_station_status"]["row_count"] == raw_rows
+    new_rows = steps["ingest_snapshots"]["row_count"] + steps["drain_messages"]["row_count"]
+    assert steps["count_raw_station_status"]["row_count"] == raw_rows + new_rows
     if steps["check_station_coverage"]["status"] != "passed":
         assert steps["rebuild_summary"]["status"] == "skipped"
 
@@ -114,3 +116,27 @@ def test_one_batch_load_equals_checkpointed_consumer(spark, small):
     batch = ingest.load_messages(msgs, spark, "raw_station_status", M.STATUS_TOPIC, M.to_raw_status, schemas.RAW_STATION_STATUS)
     consumer = ingest.load_raw_status_from_messages_job(spark, small)
     assert sorted(map(tuple, batch.collect())) == sorted(map(tuple, consumer.collect()))
+
+
+def test_refresh_run_rebuilds_the_summary_behind_a_passing_gate(spark, small):
+    latest = read_table(spark, small, "raw_station_status").agg(F.timestamp_seconds(F.max("ingestion_timestamp")).cast("string")).first()[0]
+    steps = {r["step"]: r for r in refresh.refresh_run_job(spark, small, as_of=latest, min_stations=1).collect()}
+    assert steps["rebuild_summary"]["status"] == "ok" and steps["count_agg_station_summary"]["row_count"] > 0
+    # A reading that came by several ways is one fact.
+    assert 0 < steps["count_fact_station_availability"]["row_count"] <= steps["count_raw_station_status"]["row_count"]
+
+
+def test_a_failed_error_check_fails_the_run(spark, small):
+    with pytest.raises(QualityGateError, match="station_coverage"):
+        checks.quality_report_job(spark, small, min_stations=10**6, stop_on_error=True)
+
+
+def test_a_failed_replacement_keeps_the_old_table(spark, tmp_dir):
+    path = f"{tmp_dir}/summary"
+    assert current_version(spark, path) is None
+    replace_table(spark.range(3), path)
+    with pytest.raises(Exception, match="made to fail"):
+        replace_table(spark.range(5).selectExpr("if(id < 4, id, raise_error('made to fail')) AS id"), path)
+    assert spark.read.parquet(current_version(spark, path)).count() == 3
+    replace_table(spark.range(7), path)
+    assert spark.read.parquet(current_version(spark, path)).count() == 7
