@@ -141,7 +141,8 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
 
 def decode_route_counts(messages: DataFrame) -> DataFrame:
     """Per topic: distinct messages, how many decode, how many are malformed, and whether loaded."""
-    m = message_text(distinct_messages(messages))
+    # Decoded before the shuffle, which then carries ids and a flag instead of payloads.
+    m = distinct_messages(message_text(messages).select(*MESSAGE_ID, "_decoded"))
     counts = m.groupBy("topic").agg(
         F.count(F.lit(1)).alias("messages"), F.count(F.when(F.col("_decoded"), F.lit(1))).alias("decoded")
     )
