@@ -2,8 +2,8 @@
 
 Each stage takes ``(spark, docs, data_dir)`` and returns what goes on:
 documents in a known language; their lines, less those repeated all over the
-corpus; one document of each near-duplicate group; a mix that meets the target
-weights; and at last the token ids.
+corpus; one document of each near-duplicate group; all clean text, with poor
+and toxic text up to their target weights; and at last the token ids.
 """
 
 from __future__ import annotations
@@ -38,8 +38,8 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def target_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Take documents at the rates that meet the target weights."""
-    mix = mixing.mixed(docs, mixing.domain_labels(read_table(spark, data_dir, "labels"))).where("copies > 0")
+    """Take all clean text, and of poor and toxic text no more than the target weights allow."""
+    mix = mixing.mixed(docs, mixing.domain_labels(read_table(spark, data_dir, "labels")), whole="clean").where("copies > 0")
     return docs.join(mix.select(F.col("doc_id").alias("_taken")), docs["doc_id"].eqNullSafe(F.col("_taken")), "left_semi")
 
 

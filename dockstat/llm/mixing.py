@@ -96,12 +96,16 @@ def posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str]) -> Data
     )
 
 
-def fitted_rate(rows: DataFrame, targets: dict[str, float], max_rate: float) -> Column:
+def fitted_rate(rows: DataFrame, targets: dict[str, float], max_rate: float, whole: str | None = None) -> Column:
     """Rate of each row, as an expression over its ``p_`` columns.
 
     Rates start at ``max_rate``. The corpus is to be as large as the scarcest
     domain allows at that rate. Errors are taken relative to all tokens, and
     steps in proportion to a document's share in a domain, not to its length.
+
+    With ``whole``, all of that domain sets the size instead. The other targets
+    are upper limits, and only documents with more of a domain than its target
+    are taken less often for it.
     """
     tokens = F.col("n_tokens")
     names = list(targets)
@@ -111,33 +115,49 @@ def fitted_rate(rows: DataFrame, targets: dict[str, float], max_rate: float) ->
     if not everything:
         return rate
     wanted = {d: w / sum(targets.values()) for d, w in targets.items()}
-    size = min(max_rate * (moments[d] or 0) / w for d, w in wanted.items() if w > 0) / everything
-    push = {d: 0.0 for d in names}
-    for _ in range(STEPS):
-        sums = rows.agg(*(F.sum(tokens * F.col(f"p_{d}") * rate).alias(d) for d in names)).first()
-        error = {d: sums[d] / everything - wanted[d] * size for d in names}
+    there = {d: max_rate * moments[d] / everything for d in names}
+    # A domain's curvature is its share of the tokens at most; dividing by it lets scarce domains keep pace.
+    curvature = {d: max(moments[d] / everything, TOLERANCE) for d in names}
+    if whole is None:
+        size = min(there[d] / w for d, w in wanted.items() if w > 0)
+        goal = {d: w * size for d, w in wanted.items()}
+        part = {d: F.col(f"p_{d}") for d in names}
+    else:
+        size = max_rate
+        for _ in range(STEPS):
+            size = sum(there[d] if d == whole else min(there[d], w * size) for d, w in wanted.items())
+        goal = {d: w * size for d, w in wanted.items() if d != whole}
+        part = {d: F.greatest(F.col(f"p_{d}") - wanted[d], F.lit(0.0)) for d in goal}
+    push = {d: 0.0 for d in goal}
+    for _ in range(STEPS if goal else 0):
+        sums = rows.agg(*(F.sum(tokens * F.col(f"p_{d}") * rate).alias(d) for d in goal)).first()
+        error = {d: sums[d] / everything - goal[d] for d in goal}
+        if whole is not None:
+            error = {d: max(e, -push[d] * curvature[d]) for d, e in error.items()}
         if max(map(abs, error.values())) < TOLERANCE:
             break
-        # A domain's curvature is its share of the tokens at most; dividing by it lets scarce domains keep pace.
-        push = {d: push[d] + error[d] / max(moments[d] / everything, TOLERANCE) for d in names}
-        moved = reduce(lambda a, b: a + b, (F.col(f"p_{d}") * push[d] for d in names))
+        push = {d: push[d] + error[d] / curvature[d] for d in goal}
+        moved = reduce(lambda a, b: a + b, (part[d] * push[d] for d in goal))
         rate = F.least(F.greatest(F.lit(max_rate) - moved, F.lit(0.0)), F.lit(float(max_rate)))
     return rate
 
 
-def mixed(docs: DataFrame, labelled: DataFrame, targets: dict[str, float] | None = None, max_rate: float = 1.0) -> DataFrame:
+def mixed(
+    docs: DataFrame, labelled: DataFrame, targets: dict[str, float] | None = None, max_rate: float = 1.0, whole: str | None = None
+) -> DataFrame:
     """``doc_id, n_tokens, p_<domain>..., rate, copies`` for every id of ``docs`` (``doc_id``, ``text``).
 
     ``labelled`` has ``doc_id`` and ``domain``; ``targets`` has a weight for each
     domain. ``copies`` rounds the rate up or down by a hash of the id, with the
     rate as its mean. Rows that share an id are one document. Null and empty
     texts have no tokens and the probabilities of a text without telling words. Without any
-    label all rates are ``max_rate``.
+    label all rates are ``max_rate``. ``whole`` names a domain to be taken whole;
+    the weights of the others are then upper limits, not to be met at its cost.
     """
     targets = targets or TARGETS
     rows = kept(posteriors(docs.select("doc_id", "text"), labelled, list(targets)))
     chance = F.pmod(F.xxhash64(F.lit("copies"), "doc_id"), F.lit(1_000_000)) / 1_000_000
-    return rows.withColumn("rate", fitted_rate(rows, targets, max_rate)).withColumn("copies", F.floor(F.col("rate") + chance))
+    return rows.withColumn("rate", fitted_rate(rows, targets, max_rate, whole)).withColumn("copies", F.floor(F.col("rate") + chance))
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

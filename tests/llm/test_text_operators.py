@@ -171,3 +171,17 @@ def test_languages_of_held_out_documents(spark, data_root):
     assert found.where("lang_pred = lang").count() >= 0.97 * found.count()
     odd = language.identified(docs.select("doc_id", "lang", F.when(F.col("doc_id") % 2 == 0, "123 !").alias("text")))
     assert {tuple(row) for row in odd.select("lang_pred", "score").distinct().collect()} == {("und", 0.0)}
+
+
+@pytest.mark.parametrize("junk", [{}, {"toxic": 10}, {"poor": 200, "toxic": 10}])
+def test_all_clean_text_stays_however_little_else_there_is(spark, junk):
+    texts = {"clean": "plain words here", "poor": "buy cheap stuff", "toxic": "nasty rude talk"}
+    domains = ["clean"] * 400 + [d for d, n in junk.items() for _ in range(n)]
+    rows = spark.createDataFrame([(i, f"{texts[d]} w{i}") for i, d in enumerate(domains)], "doc_id long, text string")
+    labels = spark.createDataFrame(list(enumerate(domains)), "doc_id long, domain string")
+    found = mixing.mixed(rows, labels, whole="clean").join(labels, "doc_id")
+    taken = {row["domain"]: row["rate"] for row in found.groupBy("domain").agg(F.sum("rate").alias("rate")).collect()}
+    assert found.where("domain = 'clean' AND copies = 0").isEmpty()
+    for domain in junk:
+        limit = mixing.TARGETS[domain] * sum(taken.values())
+        assert taken[domain] == pytest.approx(min(junk[domain], limit), rel=0.1)
