@@ -99,9 +99,11 @@ def posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str]) -> Data
 def fitted_rate(rows: DataFrame, targets: dict[str, float], max_rate: float, whole: str | None = None) -> Column:
     """Rate of each row, as an expression over its ``p_`` columns.
 
-    Rates start at ``max_rate``. The corpus is to be as large as the scarcest
-    domain allows at that rate. Errors are taken relative to all tokens, and
-    steps in proportion to a document's share in a domain, not to its length.
+    Rates start at ``max_rate``, and stay there if all documents have the same
+    probabilities, as no choice among them changes the mix. The corpus is to be
+    as large as the scarcest domain allows at that rate. Errors are taken
+    relative to all tokens, and steps in proportion to a document's share in a
+    domain, not to its length.
 
     With ``whole``, all of that domain sets the size instead. The other targets
     are upper limits, and only documents with more of a domain than its target
@@ -109,10 +111,11 @@ def fitted_rate(rows: DataFrame, targets: dict[str, float], max_rate: float, who
     """
     tokens = F.col("n_tokens")
     names = list(targets)
-    moments = rows.agg(F.sum(tokens).alias("all"), *(F.sum(tokens * F.col(f"p_{d}")).alias(d) for d in names)).first()
+    spread = F.greatest(F.lit(0.0), *(F.max(f"p_{d}") - F.min(f"p_{d}") for d in names)).alias("spread")
+    moments = rows.where("n_tokens > 0").agg(F.sum(tokens).alias("all"), spread, *(F.sum(tokens * F.col(f"p_{d}")).alias(d) for d in names)).first()
     everything = moments["all"] or 0
     rate: Column = F.lit(float(max_rate))
-    if not everything:
+    if not everything or moments["spread"] < TOLERANCE:
         return rate
     wanted = {d: w / sum(targets.values()) for d, w in targets.items()}
     there = {d: max_rate * moments[d] / everything for d in names}

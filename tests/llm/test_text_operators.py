@@ -185,3 +185,9 @@ def test_all_clean_text_stays_however_little_else_there_is(spark, junk):
     for domain in junk:
         limit = mixing.TARGETS[domain] * sum(taken.values())
         assert taken[domain] == pytest.approx(min(junk[domain], limit), rel=0.1)
+
+
+def test_without_usable_labels_every_document_stays(docs):
+    for labels in ([], [(-1, "clean"), (-2, "toxic")]):
+        found = mixing.mixed(docs, docs.sparkSession.createDataFrame(labels, "doc_id long, domain string"))
+        assert found.count() == len(TEXTS) and found.where("rate != 1 OR copies != 1").isEmpty()
