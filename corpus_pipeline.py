@@ -14,14 +14,15 @@ from pyspark.sql import functions as F
 from dockstat.llm import bpe, language, lines, mixing, simhash
 from dockstat.sources.tables import new_work_dir, read_table
 
-#: Texts whose best language scores less are in none of the known ones.
-MIN_LANGUAGE_SCORE = 0.3
+#: Texts that reach neither limit are in none of the known languages. Of held-out texts in known ones, 99.8 % score more
+#: than the first; sentences in five others got 0.34 to 0.51. Texts of a few words often score as little, but reach the second.
+MIN_LANGUAGE_SCORE, MIN_FAMILIARITY = 0.55, 0.11
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop texts in no known language; give the others the predicted one where none is stated."""
     found = language.identified(docs)
-    good = (F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE)
+    good = (F.col("lang_pred") != language.UNKNOWN) & ((F.col("score") >= MIN_LANGUAGE_SCORE) | (F.col("familiarity") >= MIN_FAMILIARITY))
     return found.where(good).withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 

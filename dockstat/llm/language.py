@@ -7,6 +7,10 @@ few landmark texts, and kernel ridge regression fits one language against the
 rest on these. As n-grams are hashed to a fixed number of cells, landmarks and
 regression fold into one matrix from cells to languages, and a batch of texts
 is scored by one matrix product.
+
+Short texts share few n-grams with any landmark, so their scores are low in
+every language. How common their n-grams are in the language doesn't depend on
+their length, and tells them from texts in an unknown language.
 """
 
 from __future__ import annotations
@@ -57,7 +61,11 @@ def unit_rows(rows: np.ndarray) -> np.ndarray:
 
 
 def fit(rows: np.ndarray, languages: np.ndarray) -> tuple[list[str], np.ndarray]:
-    """Names and a matrix (cells x languages) from packed presence rows and their languages."""
+    """Names and a matrix from packed presence rows and their languages.
+
+    The matrix has a row per cell, and for each language a column of scores, then
+    for each the logarithm of the share of its texts that have the cell, then ones.
+    """
     names = sorted(set(languages.tolist()))
     chosen = np.concatenate([np.flatnonzero(languages == name)[:LANDMARKS] for name in names])
     unpack = lambda some: unit_rows(np.unpackbits(some, axis=1).astype(np.float32))
@@ -70,7 +78,10 @@ def fit(rows: np.ndarray, languages: np.ndarray) -> tuple[list[str], np.ndarray]
     # Languages weigh alike, however many texts each has.
     weight = sum((languages == name) / np.count_nonzero(languages == name) for name in names)[:, None]
     gram = features.T @ (weight * features) + RIDGE * np.eye(features.shape[1])
-    return names, (landmarks.T @ (whiten @ np.linalg.solve(gram, features.T @ (weight * target)))).astype(np.float32)
+    scores = landmarks.T @ (whiten @ np.linalg.solve(gram, features.T @ (weight * target)))
+    own = [np.unpackbits(rows[languages == name], axis=1) for name in names]
+    common = np.log(np.stack([(some.sum(0, dtype=np.int64) + 0.5) / (len(some) + 1) for some in own], 1))
+    return names, np.hstack([scores, common, np.ones((len(scores), 1))]).astype(np.float32)
 
 
 def trained(docs: DataFrame, text: str, language: str, key: str) -> tuple[list[str], np.ndarray] | None:
@@ -93,26 +104,31 @@ def trained(docs: DataFrame, text: str, language: str, key: str) -> tuple[list[s
 
 
 def identified(docs: DataFrame, train: Column | None = None, text: str = "text", language: str = "lang", key: str = "doc_id") -> DataFrame:
-    """Add ``lang_pred`` and ``score`` (0 to 1) to every row; columns of these names are replaced.
+    """Add ``lang_pred``, ``score`` and ``familiarity`` (0 to 1) to every row; columns of these names are replaced.
 
     The classifier learns from the rows that have a language and meet
-    ``train``, and predicts from texts alone. A null text, one without a letter,
-    and any text where nothing could be learned get ``und`` and a score of 0.
+    ``train``, and predicts from texts alone. ``familiarity`` is the share of the
+    language's texts that have an n-gram of this text, as a geometric mean. A
+    null text, one without a letter, and any text where nothing could be learned
+    get ``und`` and zeros.
     """
     model = trained(docs if train is None else docs.where(train), text, language, key)
-    names, matrix = model or ([UNKNOWN], np.zeros((CELLS, 1), np.float32))
+    names, matrix = model or ([UNKNOWN], np.zeros((CELLS, 3), np.float32))
     shared = docs.sparkSession.sparkContext.broadcast(matrix)
 
-    @F.arrow_udf("struct<lang_pred:string,score:double>")
+    @F.arrow_udf("struct<lang_pred:string,score:double,familiarity:double>")
     def predict(texts: pa.Array) -> pa.Array:
-        scores = np.concatenate([np.zeros((0, len(names)), np.float32), *(unit_rows(rows) @ shared.value for rows in spectra(texts))])
-        best = scores.argmax(1)
+        found = np.concatenate([np.zeros((0, 2 * len(names) + 1), np.float32), *(unit_rows(rows) @ shared.value for rows in spectra(texts))])
+        row, best = np.arange(len(found)), found[:, : len(names)].argmax(1)
         lettered = np.array([any(map(str.isalpha, text.as_py() or "")) for text in texts], bool) & (model is not None)
         languages = [names[i] if some else UNKNOWN for i, some in zip(best, lettered)]
-        level = np.where(lettered, np.clip((1 + scores[np.arange(len(best)), best]) / 2, 0, 1), 0.0)
-        return pa.StructArray.from_arrays([pa.array(languages, pa.string()), pa.array(level, pa.float64())], ["lang_pred", "score"])
+        level = np.where(lettered, np.clip((1 + found[row, best]) / 2, 0, 1), 0.0)
+        familiarity = np.where(lettered, np.exp(found[row, len(names) + best] / np.maximum(found[:, -1], 1)), 0.0)
+        return pa.StructArray.from_arrays(
+            [pa.array(languages, pa.string()), pa.array(level, pa.float64()), pa.array(familiarity, pa.float64())], ["lang_pred", "score", "familiarity"]
+        )
 
-    return docs.withColumn("_found", predict(F.col(text))).withColumns({"lang_pred": F.col("_found.lang_pred"), "score": F.col("_found.score")}).drop("_found")
+    return docs.withColumn("_found", predict(F.col(text))).withColumns({c: F.col(f"_found.{c}") for c in ("lang_pred", "score", "familiarity")}).drop("_found")
 
 
 def held_out(key: str = "doc_id") -> Column:
