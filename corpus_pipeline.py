@@ -33,9 +33,17 @@ def unrepeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every near-duplicate group."""
-    groups = simhash.near_duplicates(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    return docs.join(groups.withColumnRenamed("doc_id", "_first"), docs["doc_id"].eqNullSafe(F.col("_first")), "left_semi")
+    """Keep one row of every near-duplicate group: that with the smallest id, null ids coming last.
+
+    Ids may be repeated or null, so rows are numbered. They are stored with their
+    numbers, as a second reading of ``docs`` could number them otherwise.
+    """
+    path = new_work_dir(spark, "numbered")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    key = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "_row")
+    firsts = simhash.near_duplicates(rows.select(key.alias("key"), "text"), "key").where("key <=> component_id").select("key._row")
+    return rows.join(firsts, "_row", "left_semi").select(docs.columns)
 
 
 def target_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -30,3 +30,12 @@ def test_foreign_texts_go_and_short_ones_in_known_languages_stay(spark, stored):
     assert found.where("doc_id < 0").isEmpty()
     assert found.where("doc_id >= 1000000").count() >= 0.98 * short.count()
     assert found.where("doc_id BETWEEN 0 AND 999999").count() >= 0.995 * stored.count()
+
+
+def test_one_row_of_each_group_stays_with_repeated_and_null_ids(spark):
+    # Made-up texts: three groups, one with a repeated row, one with null ids only, one with both kinds of id.
+    texts = ["the quick brown fox jumps over it", "nothing but rain was seen all week", "seven ships left the old harbour"]
+    rows = [(1, texts[0]), (1, texts[0]), (2, texts[0]), (None, texts[1]), (None, texts[1]), (None, texts[2]), (5, texts[2]), (4, texts[2])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = corpus_pipeline.one_of_each_group(spark, docs, "").collect()
+    assert sorted(map(tuple, found), key=lambda row: row[1]) == sorted([(1, texts[0]), (None, texts[1]), (4, texts[2])], key=lambda row: row[1])
