@@ -26,8 +26,9 @@ MIN_WORDS, MAX_REPEAT_PERCENT = 10, 20
 MIN_GROUP = 200
 #: Spreads between the upper quartile and the limit.
 FENCE = 4.0
-#: Measures, and the least spread that each is given.
-MEASURES = {"word_length": 0.5, "symbol_share": 0.02, "dup_line_share": 0.05, "repeat_share": 0.05}
+#: Measures, and the least spread that each is given. Most texts repeat nothing, so the last two set the limits on repeats:
+#: a tenth at least, half of what the base rule allows.
+MEASURES = {"word_length": 0.5, "symbol_share": 0.02, "dup_line_share": 0.025, "repeat_share": 0.025}
 
 
 def let(value: Column, use) -> Column:
@@ -66,7 +67,7 @@ def text_measures(text: Column) -> dict[str, Column]:
         "n_words": let(words, lambda w: F.struct(F.size(w).alias("n"), repeated_window_words(w).alias("repeat"))),
         "word_chars": F.length(F.translate(text, SPACES, "")),
         "n_symbols": F.length(text) - F.length(F.translate(text, SYMBOLS, "")),
-        "n_dup_lines": let(lines, lambda own: F.size(own) - F.size(F.array_distinct(own))),
+        "n_lines": let(lines, lambda own: F.struct(F.size(own).alias("n"), (F.size(own) - F.size(F.array_distinct(own))).alias("dup"))),
     }
     return counts
 
@@ -77,12 +78,12 @@ def measured(docs: DataFrame, text_col: str = "text") -> DataFrame:
     words = F.greatest("n_words", F.lit(1))
     return (
         docs.withColumns(counts)
-        .withColumn("n_repeat_words", F.col("n_words.repeat").cast("long"))
-        .withColumns({"n_words": F.col("n_words.n").cast("long"), **{c: F.col(c).cast("long") for c in ("word_chars", "n_symbols", "n_dup_lines")}})
+        .withColumns({"n_repeat_words": F.col("n_words.repeat").cast("long"), "n_dup_lines": F.col("n_lines.dup").cast("long")})
+        .withColumns({**{c: F.col(f"{c}.n").cast("long") for c in ("n_words", "n_lines")}, **{c: F.col(c).cast("long") for c in ("word_chars", "n_symbols")}})
         .withColumns({
             "word_length": F.col("word_chars") / words,
             "symbol_share": F.col("n_symbols") / F.greatest("word_chars", F.lit(1)),
-            "dup_line_share": F.col("n_dup_lines") / words,
+            "dup_line_share": F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)),
             "repeat_share": F.col("n_repeat_words") / words,
         })
     )

@@ -94,6 +94,17 @@ def test_quality_counts(docs):
         assert not (row["kept"] and row["base_failed"])
 
 
+def test_repeats_below_the_base_rule_are_judged_by_the_group(spark):
+    # Made-up texts: 300 without repeats, one with 10 of 70 words in repeated windows, one with 2 of 8 lines repeated.
+    line = lambda i, n=10: " ".join(f"w{i}x{k}" for k in range(n))
+    texts = ["\n".join(line(10 * i + k) for k in range(7)) for i in range(300)]
+    texts += [f"{line(-1, 5)} {line(-2, 60)} {line(-1, 5)}", "\n".join(line(-10 - k, 4) for k in (0, 1, 2, 3, 0, 4, 5, 1))]
+    rows = spark.createDataFrame([(i, text, "en", "hub") for i, text in enumerate(texts)], "doc_id long, text string, lang string, source string")
+    found = quality.judged(rows)
+    assert {row["doc_id"] for row in found.where("NOT kept").collect()} == {300, 301}
+    assert found.where("base_failed").isEmpty()
+
+
 def test_merkle_trees_test_equality_and_locate_edits(spark):
     pairs = [("a. b\nc\nd", "a. b\nc\nd"), ("a. b\nc\nd", "a. b\nX\nd"), (None, ""), ("one", "two"), ("a b", "a\nb")]
     trees = spark.createDataFrame(pairs, "a string, b string").select(merkle.tree(F.col("a")).alias("a"), merkle.tree(F.col("b")).alias("b"))
