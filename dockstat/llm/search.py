@@ -180,7 +180,7 @@ def search_block(docs: DataFrame, items: dict, top: int) -> DataFrame:
     weights = np.array([math.floor(1000 * math.log((2 * n_docs + 2) / (2 * int(df) + 1))) for df in holders], np.int64)
     # Weightiest terms first: they are the focus of the bounds.
     queries = [np.array(sorted(map(numbers.get, own), key=lambda t: (-weights[t], t)), np.int64) for own in items.values()]
-    vectors = kept(impacts(counts, weights, n_docs, n_terms).repartitionByRange(F.desc("length")).sortWithinPartitions(F.desc("length")))
+    vectors = kept(impacts(counts, weights, n_docs, n_terms).repartitionByRange(F.desc("length"), "doc_id").sortWithinPartitions(F.desc("length")))
     share = min(LONGEST / max(n_docs, 1), 1.0)
     cut = (vectors.approxQuantile("length", [1 - share], 0.001) or [0.0])[0]
     first = kept(ranked(searched(vectors.where(F.col("length") >= cut), queries, np.ones(len(queries), np.int64), len(numbers), top), top))
