@@ -112,6 +112,16 @@ def hourly_partials(fact: DataFrame, batch_cols=()) -> DataFrame:
     )
 
 
+def combine_partials(partials: DataFrame) -> DataFrame:
+    """Merge partial aggregates of :func:`hourly_partials` into one of the same shape."""
+    sums = ["n", "sum_mech", "sum_elec", "sum_docks", "sum_occ", "sum_avail", "n_empty", "n_full", "n_critical", "n_operational"]
+    return partials.groupBy("station_id", "hour_epoch", "bikes").agg(
+        *(F.sum(c).alias(c) for c in sums),
+        *(F.min(c).alias(c) for c in ("min_docks", "first_time")),
+        *(F.max(c).alias(c) for c in ("max_docks", "last_time")),
+    )
+
+
 def merge_hourly_partials(partials: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Fold partials of any number of batches into one correct hourly row per station and hour.
 

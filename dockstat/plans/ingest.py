@@ -100,24 +100,25 @@ def load_messages(messages: DataFrame, spark: SparkSession, label: str, topic: s
     return read_back(spark, path, schema.fieldNames(), schema)
 
 
-def drain_topics(spark: SparkSession, data_dir: str, topics=M.LOADED_TOPICS) -> str:
+def drain_topics(spark: SparkSession, data_dir: str, topics=M.LOADED_TOPICS, root: str | None = None) -> str:
     """Load every message of the log into the raw tables with checkpointed progress; return the folder.
 
     Runs the consumer stream until the available input is done. Its
     checkpoint records the offsets processed, so a stopped run resumes where
     it left off, and its writes are keyed by micro-batch, so a replayed
-    batch neither loses nor repeats a message.
+    batch neither loses nor repeats a message. With the ``root`` of an earlier
+    run, only messages that arrived since are loaded.
     """
-    root = new_work_dir(spark, "consumer")
+    root = root or new_work_dir(spark, "consumer")
     SI.start_message_ingest(read_stream(spark, data_dir, "feed_messages"), root, os.path.join(root, "_checkpoint"), topics=topics)
     return root
 
 
-def load_raw_status_from_messages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_raw_status_from_messages_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Consumer job: status-topic messages into raw status rows, once per message, with checkpointed progress."""
-    return SI.read_loaded(spark, drain_topics(spark, data_dir, [M.STATUS_TOPIC]), "raw_station_status")
+    return SI.read_loaded(spark, drain_topics(spark, data_dir, [M.STATUS_TOPIC], root), "raw_station_status")
 
 
-def load_raw_info_from_messages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_raw_info_from_messages_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Consumer job: information-topic messages into raw information rows, once per message."""
-    return SI.read_loaded(spark, drain_topics(spark, data_dir, [M.INFO_TOPIC]), "raw_station_info")
+    return SI.read_loaded(spark, drain_topics(spark, data_dir, [M.INFO_TOPIC], root), "raw_station_info")

@@ -18,12 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from dockstat import schemas
 
 
-def table_path(root: str, name: str) -> str:
-    """Location of table ``name`` in a data folder: ``NAME.parquet`` if present, else ``NAME``."""
-    candidate = os.path.join(root, f"{name}.parquet")
-    if "://" in root or os.path.exists(candidate):
-        return candidate
-    return os.path.join(root, name)
+def table_path(spark: SparkSession, root: str, name: str) -> str:
+    """Location of table ``name`` in a data folder: ``NAME.parquet`` if present, else ``NAME``; each a file or a folder."""
+    for candidate in (os.path.join(root, f"{name}.parquet"), os.path.join(root, name)):
+        if path_exists(spark, candidate):
+            return candidate
+    raise FileNotFoundError(f"no table {name} in {root}")
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -32,7 +32,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(root, name))
+    return reader.parquet(table_path(spark, root, name))
 
 
 def register_tables(spark: SparkSession, root: str, names=None) -> list[str]:
@@ -68,6 +68,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return where.getFileSystem(spark._jsc.hadoopConfiguration()).exists(where)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether an existing path is a file rather than a folder."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(where).isFile()
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared scratch folder of the cluster (``spark.checkpoint.dir``).
 

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockstat import schemas
-from dockstat.functions.timeutil import utc_date, utc_hour
+from dockstat.functions.timeutil import SECONDS_PER_DAY, utc_date, utc_hour
 from dockstat.operators import aggregates as A
 from dockstat.operators import facts as Fa
 from dockstat.sources.tables import path_exists
@@ -27,42 +28,50 @@ def start_fact_stream(raw_stream: DataFrame, out_path: str, checkpoint: str, tri
 
 
 def start_hourly_stream(raw_stream: DataFrame, partials_path: str, hourly_path: str, checkpoint: str, as_of=A.DEFAULT_AS_OF, trigger=None):
-    """Keep the hourly table current, including late readings for old hours.
-
-    Each micro-batch is aggregated into mergeable partials (value counts
-    for the exact median) stored under ``(date, hour, batch_id)``; then only
-    the hours the batch touched are re-merged from all their partials, and
-    only their ``(date, hour)`` partitions of the hourly table are replaced.
-    The work per batch is bounded by the hours it touches, not by how much
-    of the day has passed. A replayed batch overwrites its own partials, so
-    the result is the same after any restart.
-    """
-    spark = raw_stream.sparkSession
+    """Keep the hourly table current as raw rows arrive, including late readings for old hours."""
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        partials = (
-            A.hourly_partials(Fa.status_to_fact(batch))
-            .withColumn("date", utc_date(F.col("hour_epoch")))
-            .withColumn("hour", utc_hour(F.col("hour_epoch")))
-        )
-        partials = batch_partition(partials, batch_id).persist()
-        try:
-            touched = [(r["date"], r["hour"]) for r in partials.select("date", "hour").distinct().collect()]
-            if not touched:
-                return
-            write_batch(partials, partials_path, ["date", "hour", "batch_id"], ["station_id", "hour_epoch"])
-        finally:
-            partials.unpersist()
-        dates = sorted({d for d, _ in touched})
-        hours = F.col("date").isin(dates) & F.concat_ws(" ", "date", "hour").isin([f"{d} {h}" for d, h in touched])
-        stored = spark.read.parquet(partials_path).filter(hours)
-        hourly = A.merge_hourly_partials(stored.drop("date", "hour", "batch_id"), as_of)
-        write_batch(hourly, hourly_path, ["date", "hour"], ["station_id", "hour_timestamp"])
+        update_hours(Fa.status_to_fact(batch), batch_id, partials_path, hourly_path, as_of)
 
     writer = raw_stream.writeStream.foreachBatch(each_batch)
     return run(writer, checkpoint, trigger)
 
 
+def update_hours(fact: DataFrame, batch_id: int, partials_path: str, hourly_path: str, as_of=A.DEFAULT_AS_OF) -> None:
+    """Add a micro-batch's facts to the hours they fall into, and leave the others alone.
+
+    An hour has one complete partial aggregate (with value counts, for the exact
+    median), however many batches it took part in. It lies in one of two slots: a
+    batch merges its facts into the newest partial of earlier batches and writes
+    the sum to the other slot. So a replayed batch finds what it started from the
+    first time, and replaces its own result. Only the touched hours' partitions of
+    the hourly table are then replaced.
+    """
+    spark = fact.sparkSession
+    new = A.hourly_partials(fact).persist()
+    try:
+        hours = [r["hour_epoch"] for r in new.select("hour_epoch").distinct().collect()]
+        if not hours:
+            return
+        dates = F.col("date").isin([datetime.fromtimestamp(d, timezone.utc).date() for d in {h - h % SECONDS_PER_DAY for h in hours}])
+        base, old = {}, None
+        if path_exists(spark, partials_path):
+            touched = F.broadcast(spark.createDataFrame([(h,) for h in hours], "hour_epoch long"))
+            old = spark.read.parquet(partials_path).filter(dates & (F.col("batch_id") < batch_id)).join(touched, "hour_epoch")
+            newest = old.groupBy("hour_epoch").agg(F.max(F.struct("batch_id", "slot")).alias("newest"))
+            base = {r["hour_epoch"]: r["newest"]["slot"] for r in newest.collect()}
+        slots = F.broadcast(spark.createDataFrame([(h, base.get(h, 1)) for h in hours], "hour_epoch long, base int"))
+        every = new if old is None else new.unionByName(old.join(slots, "hour_epoch").filter("slot = base").select(new.columns))
+        merged = A.combine_partials(every).join(slots, "hour_epoch").withColumn("slot", 1 - F.col("base")).drop("base")
+        merged = merged.withColumn("date", utc_date(F.col("hour_epoch"))).withColumn("hour", utc_hour(F.col("hour_epoch")))
+        write_batch(batch_partition(merged, batch_id), partials_path, ["date", "hour", "slot"], ["station_id", "hour_epoch"])
+    finally:
+        new.unpersist()
+    stored = spark.read.parquet(partials_path).filter(dates & (F.col("batch_id") == batch_id))
+    hourly = A.merge_hourly_partials(stored.drop("date", "hour", "slot", "batch_id"), as_of)
+    write_batch(hourly, hourly_path, ["date", "hour"], ["station_id", "hour_timestamp"])
+
+
 def hourly_stats_windowed(fact_stream: DataFrame, watermark: str = "2 hours", as_of=A.DEFAULT_AS_OF) -> DataFrame:
     """Hourly statistics as a watermarked streaming aggregation over tumbling UTC hours.
 
