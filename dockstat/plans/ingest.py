@@ -7,6 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from dockstat import schemas
+from dockstat.operators.aggregates import DEFAULT_AS_OF, hourly_stats
+from dockstat.operators.facts import status_to_fact
 from dockstat.sources import feeds as Fd
 from dockstat.sources import messages as M
 from dockstat.sources.tables import append_table, new_work_dir, read_table, replace_table
@@ -40,6 +42,28 @@ def feed_health_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return Fd.feed_health(_snapshots(spark, data_dir))
 
 
+def backfill_from_feed_archive(spark: SparkSession, archive: str, root: str | None = None, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Fill a warehouse from an archive of bare feed files; returns the hourly statistics.
+
+    Writes both raw tables, the fact table, the hourly table, and the rejected
+    files with path and reason to ``root``, which must hold none of them yet.
+    """
+    root = root or new_work_dir(spark, "backfill")
+    at = lambda table: os.path.join(root, table)
+    validated = Fd.validate_feed(Fd.read_feed_archive(spark, archive)).persist()
+    try:
+        replace_table(Fd.rejected_documents(validated), at("feed_quarantine"))
+        append_table(Fd.explode_status_feed(validated), at("raw_station_status"), "ingestion_date", ["station_id", "ingestion_timestamp"])
+        append_table(Fd.explode_info_feed(validated), at("raw_station_info"), "ingestion_date", ["station_id", "ingestion_timestamp"])
+    finally:
+        validated.unpersist()
+    raw = read_back(spark, at("raw_station_status"), schemas.STATUS_COLUMNS, schemas.RAW_STATION_STATUS)
+    append_table(status_to_fact(raw), at("fact_station_availability"), "measurement_date", ["station_id", "measurement_time"])
+    hourly = hourly_stats(read_back(spark, at("fact_station_availability"), schemas.FACT_COLUMNS, schemas.FACT_STATION_AVAILABILITY), as_of)
+    append_table(hourly, at("agg_hourly_stats"), "date", ["station_id", "hour_timestamp"])
+    return read_back(spark, at("agg_hourly_stats"), hourly.columns, hourly.schema)
+
+
 def _ingest(spark: SparkSession, data_dir: str, explode, label: str, schema) -> DataFrame:
     validated = Fd.validate_feed(_snapshots(spark, data_dir)).cache()
     try:

@@ -107,35 +107,25 @@ def best_hours_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.best_hours(facts(spark, data_dir))
 
 
-def rebuild_from_raw_job(spark: SparkSession, data_dir: str, dates=("2024-03-06", "2024-03-07"), as_of=END_OF_DATA) -> DataFrame:
-    """Repair the fact and hourly tables for chosen dates by replaying raw rows.
+def rebuild_from_raw_job(spark: SparkSession, data_dir: str, dates=("2024-03-06", "2024-03-07"), as_of=END_OF_DATA, root: str | None = None) -> DataFrame:
+    """Repair the fact and hourly tables under ``root`` for chosen dates by replaying raw rows.
 
-    The existing tables are first built from all raw rows; the replay then
-    recomputes only the chosen dates and overwrites only their partitions
-    (dynamic partition overwrite), leaving other dates untouched. Returns
-    the rebuilt hourly rows of the chosen dates.
+    Only the partitions of these dates are overwritten, and only raw rows
+    reported on them are read. A date without any raw row keeps what it has. The
+    tables are created if missing. Returns the hourly rows of the chosen dates.
     """
-    raw = raw_status(spark, data_dir)
-    fact_path = new_work_dir(spark, "fact_station_availability")
-    hourly_path = new_work_dir(spark, "agg_hourly_stats")
-    all_facts = status_to_fact(raw)
-    replace_partitions(all_facts, fact_path, "measurement_date", ["station_id", "measurement_time"])
-    replace_partitions(A.hourly_stats(all_facts, as_of), hourly_path, "date", ["station_id", "hour_timestamp"])
-
+    root = root or new_work_dir(spark, "rebuild")
+    fact_path, hourly_path = f"{root}/fact_station_availability", f"{root}/agg_hourly_stats"
     days = sorted({epoch_day(to_epoch_seconds(d)) for d in dates})
-    if not days:
-        return read_back(spark, hourly_path, A.HOURLY_COLUMNS).limit(0)
-    # A date's facts come only from raw rows reported that day, so the replay
-    # scans those report times (pushed down) and keeps the exact dates.
-    chosen = F.col("measurement_date").isin(*[F.date_from_unix_date(F.lit(d)) for d in days])
-    replay = reported_between(raw, days[0] * 86400, (days[-1] + 1) * 86400 - 1)
-    rebuilt = status_to_fact(replay).filter(chosen)
+    chosen = lambda col: F.unix_date(col).isin(days)
+    first, last = (days[0] * 86400, (days[-1] + 1) * 86400 - 1) if days else (1, 0)
+    rebuilt = status_to_fact(reported_between(raw_status(spark, data_dir), first, last)).filter(chosen("measurement_date"))
     replace_partitions(rebuilt, fact_path, "measurement_date", ["station_id", "measurement_time"])
-    stored = read_back(spark, fact_path, FACT_SCHEMA.fieldNames(), FACT_SCHEMA).filter(chosen)
+    bounds = [F.date_from_unix_date(F.lit(d)) for d in days]
+    stored = read_back(spark, fact_path, FACT_SCHEMA.fieldNames(), FACT_SCHEMA).filter(F.col("measurement_date").isin(*bounds))
     hourly = A.hourly_stats(stored, as_of)
     replace_partitions(hourly, hourly_path, "date", ["station_id", "hour_timestamp"])
-    out = read_back(spark, hourly_path, A.HOURLY_COLUMNS, hourly.schema)
-    return out.filter(F.col("date").isin(*[F.date_from_unix_date(F.lit(d)) for d in days]))
+    return read_back(spark, hourly_path, A.HOURLY_COLUMNS, hourly.schema).filter(F.col("date").isin(*bounds))
 
 
 def apply_retention_job(spark: SparkSession, data_dir: str, as_of=RETENTION_TIME, months: int = 6) -> DataFrame:

@@ -9,17 +9,18 @@ summary take the newest complete version, so it changes in one step.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockstat.operators import aggregates as A
 from dockstat.operators import quality as Q
-from dockstat.operators.dimensions import keep_latest_info
+from dockstat.operators.dimensions import build_dim_stations, current_stations, keep_latest_info
 from dockstat.operators.facts import status_to_fact
 from dockstat.operators.reports import layer_row_counts
-from dockstat.plans.common import END_OF_DATA, LIVE_CHECK_TIME, raw_info, raw_status
-from dockstat.sources.tables import current_version, new_work_dir, replace_table
+from dockstat.plans.common import END_OF_DATA, FACT_SCHEMA, LIVE_CHECK_TIME, raw_info, raw_status, write_partitioned, write_whole
+from dockstat.sources.tables import current_version, new_work_dir, publish_view, replace_table, table_path
 from dockstat.streaming import ingest as SI
 from dockstat.streaming.runner import batch_partition, read_stream, write_batch
 
@@ -98,3 +99,47 @@ def stream_messages_to_hourly_job(spark: SparkSession, data_dir: str, root: str
     root = root or new_work_dir(spark, "chain")
     SI.start_warehouse_stream(read_stream(spark, data_dir, "feed_messages", max_files_per_trigger), root, os.path.join(root, "_checkpoint"), as_of)
     return SI.read_hourly(spark, root)
+
+
+#: Debug views over the raw status table.
+DEBUG_VIEWS = {
+    "v_raw_status_count_by_day": """
+        SELECT date_from_unix_date(CAST(floor(ingestion_timestamp / 86400) AS INT)) AS date,
+               count(*) AS nb_lignes, count(DISTINCT station_id) AS nb_stations_distinctes
+        FROM {raw} GROUP BY 1 ORDER BY 1 DESC""",
+    "v_raw_status_latest": """
+        SELECT station_id, max(ingestion_timestamp) AS derniere_mise_a_jour,
+               timestamp_seconds(max(ingestion_timestamp)) AS derniere_mise_a_jour_readable
+        FROM {raw} GROUP BY station_id""",
+}
+
+
+def publish_sql_tables_job(spark: SparkSession, data_dir: str, as_of=END_OF_DATA, database: str = "default") -> DataFrame:
+    """Build and store the derived tables, and make all tables readable in SQL under their names.
+
+    Each name changes to its new version in one step, after all are stored.
+    Returns every name with its columns and the distinct stations that SQL finds.
+    """
+    raw, info = raw_status(spark, data_dir), raw_info(spark, data_dir)
+    paths = {name: (table_path(spark, data_dir, name), df.columns) for name, df in (("raw_station_status", raw), ("raw_station_info", info))}
+    by_time = ["station_id", "measurement_time"]
+    path, fact = write_partitioned(spark, status_to_fact(raw), "fact_station_availability", "measurement_date", by_time, FACT_SCHEMA)
+    paths["fact_station_availability"] = path, fact.columns
+    path, dim = write_whole(spark, build_dim_stations(info, built_at=as_of), "dim_stations", ["station_id", "valid_from"])
+    paths["dim_stations"] = path, dim.columns
+    for name, rows in (("agg_hourly_stats", A.hourly_stats(fact, as_of)), ("agg_daily_stats", A.daily_stats(fact, as_of=as_of))):
+        path, stored = write_partitioned(spark, rows, name, "date", ["station_id"])
+        paths[name] = path, stored.columns
+    path, summary = write_whole(spark, A.station_summary(fact, current_stations(dim), as_of), SUMMARY, ["station_id"])
+    paths[SUMMARY] = path, summary.columns
+    for name, (path, columns) in paths.items():
+        publish_view(spark, name, path, columns, database)
+    for name, query in DEBUG_VIEWS.items():
+        spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {query.format(raw=f'{database}.raw_station_status')}")
+    found = []
+    for name in (*paths, *DEBUG_VIEWS):
+        columns = spark.table(f"{database}.{name}").columns
+        stations = F.count_distinct("station_id") if "station_id" in columns else F.lit(None).cast("long")
+        counted = spark.table(f"{database}.{name}").agg(stations.alias("stations"))
+        found.append(counted.select(F.lit(name).alias("table_name"), F.array(*map(F.lit, columns)).alias("column_names"), "stations"))
+    return reduce(DataFrame.unionByName, found)

@@ -43,6 +43,21 @@ def read_feed_files(spark: SparkSession, path: str, streaming: bool = False) ->
     )
 
 
+def read_feed_archive(spark: SparkSession, path: str, time_pattern: str = r"fetched_at=([0-9]+)") -> DataFrame:
+    """Read an archive of bare feed documents, one per file, as landed documents with status 200.
+
+    ``url`` is the file's path, which holds ``station_status`` or
+    ``station_information``, and ``fetched_at`` the seconds that ``time_pattern``
+    finds in it. Files may lie in any folders below ``path``.
+    """
+    raw = spark.read.option("wholetext", "true").option("recursiveFileLookup", "true").text(path)
+    url = F.col("_metadata.file_path")
+    return raw.select(
+        url.alias("url"), F.lit(200).alias("http_status"),
+        F.regexp_extract(url, time_pattern, 1).try_cast("long").alias("fetched_at"), F.col("value").alias("body"),
+    )
+
+
 def _integer_text(text: Column) -> Column:
     """A JSON number given as text, as bigint when it is a whole number."""
     return F.when(F.trim(text).rlike("^-?[0-9]+$"), F.trim(text).try_cast("long"))

@@ -62,6 +62,16 @@ def register_tables(spark: SparkSession, root: str, names=None) -> list[str]:
     return done
 
 
+def publish_view(spark: SparkSession, name: str, path: str, columns: list[str], database: str = "default") -> None:
+    """Make a stored table readable in SQL as ``database.name``, in any session that shares the catalog.
+
+    Publishing again points the name to another version in one step, so it can
+    be read all the time.
+    """
+    listed = ", ".join(f"`{c}`" for c in columns)
+    spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS SELECT {listed} FROM parquet.`{path}`")
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, in whatever file system its path names; storage errors are raised."""
     where = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -12,6 +12,7 @@ from dockstat.operators import aggregates as A
 from dockstat.operators.facts import status_to_fact
 from dockstat.plans import warehouse as W
 from dockstat.plans.ingest import load_raw_status_from_messages_job
+from dockstat.plans.layers import rebuild_from_raw_job
 from dockstat.sources import messages as M
 from dockstat.sources.tables import read_table
 from dockstat.streaming import facts as SF
@@ -146,3 +147,28 @@ def test_a_load_resumes_after_the_last_message(spark, tmp_dir):
     assert load_raw_status_from_messages_job(spark, tmp_dir, root).count() == 7
     spark.createDataFrame(messages(4, 5, 5)[:2] + messages(5, 21, 4), schemas.FEED_MESSAGES).write.mode("append").parquet(f"{tmp_dir}/feed_messages.parquet")
     assert load_raw_status_from_messages_job(spark, tmp_dir, root).count() == 11
+
+
+def test_a_rebuild_leaves_the_files_of_other_dates_alone(spark, tmp_dir, data_root):
+    folder = f"{data_root}/sf0.001"
+    rebuild_from_raw_job(spark, folder, ["2024-03-05", "2024-03-06", "2024-03-07"], root=tmp_dir)
+    files = lambda: {f"{at}/{name}": os.stat(f"{at}/{name}").st_mtime_ns for at, _, names in os.walk(tmp_dir) for name in names if "date=" in at and name.endswith(".parquet")}
+    before = files()
+    rows = rebuild_from_raw_job(spark, folder, ["2024-03-06"], root=tmp_dir)
+    assert {str(row["date"]) for row in rows.collect()} == {"2024-03-06"}
+    after = files()
+    same = {path for path in before if after.get(path) == before[path]}
+    assert {path for path in before if "2024-03-06" not in path} == same and len(same) == 4
+
+
+def test_every_table_answers_sql_also_after_publishing_again(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    first, second = (sorted(map(tuple, W.publish_sql_tables_job(spark, folder).collect())) for _ in range(2))
+    assert first == second and len(first) == 9
+    found = {name: (columns, stations) for name, columns, stations in first}
+    raw, stations = read_table(spark, folder, "raw_station_status"), read_table(spark, folder, "raw_station_info")
+    assert found["raw_station_status"] == (raw.columns, raw.select("station_id").distinct().count())
+    assert found["dim_stations"] == (schemas.DIM_STATIONS.fieldNames(), stations.select("station_id").distinct().count())
+    assert found["agg_hourly_stats"][0] == A.HOURLY_COLUMNS and found["agg_daily_stats"][0] == A.DAILY_COLUMNS
+    assert found["v_raw_status_count_by_day"] == (["date", "nb_lignes", "nb_stations_distinctes"], None)
+    assert spark.sql("SELECT sum(nb_lignes) FROM default.v_raw_status_count_by_day").first()[0] == raw.count()
