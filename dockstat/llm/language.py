@@ -30,8 +30,9 @@ MAX_N = 3
 FIT_TEXTS, LANDMARKS = 500, 64
 RIDGE = 1e-3
 UNKNOWN = "und"
-#: Texts scored by one product, and bytes of a text hashed at a time.
-BATCH, BLOCK = 128, 1 << 20
+#: Texts scored by one product, bytes of a text hashed at a time, and characters of a text scored at a time. A longer text
+#: would fill so many cells that it is like none of the texts learned from.
+BATCH, BLOCK, PIECE = 128, 1 << 20, 1 << 15
 MIXERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
 
 
@@ -56,6 +57,20 @@ def spectra(texts: pa.Array) -> Iterator[np.ndarray]:
         yield rows
 
 
+def in_pieces(texts: pa.Array, matrix: np.ndarray) -> np.ndarray:
+    """The product of every text with ``matrix``: the mean over its pieces, by their length."""
+    whole = [text.as_py() or "" for text in texts]
+    if not whole:
+        return np.zeros((0, matrix.shape[1]), np.float32)
+    pieces = [text[at : at + PIECE] for text in whole for at in range(0, max(len(text), 1), PIECE)]
+    found = np.concatenate([unit_rows(rows) @ matrix for rows in spectra(pa.array(pieces, pa.string()))])
+    if len(pieces) == len(whole):
+        return found
+    starts = np.cumsum([0, *(-(-max(len(text), 1) // PIECE) for text in whole[:-1])])
+    weight = np.array([max(len(piece), 1) for piece in pieces], np.float32)[:, None]
+    return np.add.reduceat(found * weight, starts) / np.add.reduceat(weight, starts)
+
+
 def unit_rows(rows: np.ndarray) -> np.ndarray:
     return rows / np.sqrt(np.maximum(rows.sum(1, dtype=np.float32), 1))[:, None]
 
@@ -104,13 +119,15 @@ def trained(docs: DataFrame, text: str, language: str, key: str) -> tuple[list[s
 
 
 def identified(docs: DataFrame, train: Column | None = None, text: str = "text", language: str = "lang", key: str = "doc_id") -> DataFrame:
-    """Add ``lang_pred``, ``score`` and ``familiarity`` (0 to 1) to every row; columns of these names are replaced.
+    """Add ``lang_pred``, ``score`` and ``familiarity`` (0 to 1) to every row; columns of these names are replaced, others stay.
 
     The classifier learns from the rows that have a language and meet
     ``train``, and predicts from texts alone. ``familiarity`` is the share of the
     language's texts that have an n-gram of this text, as a geometric mean. A
     null text, one without a letter, and any text where nothing could be learned
-    get ``und`` and zeros.
+    get ``und`` and zeros. Very long texts are scored piece by piece, so length
+    doesn't lower a score; equal texts get equal results. A table without rows
+    stays one.
     """
     model = trained(docs if train is None else docs.where(train), text, language, key)
     names, matrix = model or ([UNKNOWN], np.zeros((CELLS, 3), np.float32))
@@ -118,7 +135,7 @@ def identified(docs: DataFrame, train: Column | None = None, text: str = "text",
 
     @F.arrow_udf("struct<lang_pred:string,score:double,familiarity:double>")
     def predict(texts: pa.Array) -> pa.Array:
-        found = np.concatenate([np.zeros((0, 2 * len(names) + 1), np.float32), *(unit_rows(rows) @ shared.value for rows in spectra(texts))])
+        found = in_pieces(texts, shared.value)
         row, best = np.arange(len(found)), found[:, : len(names)].argmax(1)
         lettered = np.array([any(map(str.isalpha, text.as_py() or "")) for text in texts], bool) & (model is not None)
         languages = [names[i] if some else UNKNOWN for i, some in zip(best, lettered)]
@@ -128,7 +145,8 @@ def identified(docs: DataFrame, train: Column | None = None, text: str = "text",
             [pa.array(languages, pa.string()), pa.array(level, pa.float64()), pa.array(familiarity, pa.float64())], ["lang_pred", "score", "familiarity"]
         )
 
-    return docs.withColumn("_found", predict(F.col(text))).withColumns({c: F.col(f"_found.{c}") for c in ("lang_pred", "score", "familiarity")}).drop("_found")
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in ("lang_pred", "score", "familiarity")]
+    return docs.select(F.struct(*others).alias("row"), predict(F.col(text)).alias("found")).select("row.*", "found.*")
 
 
 def held_out(key: str = "doc_id") -> Column:
