@@ -9,16 +9,18 @@ Long dialogues are rendered in parts, so no task has to hold one as a whole.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dockstat.llm.components import kept
 from dockstat.llm.quality import let
 from dockstat.sources.tables import read_table
 
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>"
 SYSTEM = "system"
-#: Turn numbers that a part spans. A part with over twice as many messages, by repeated or missing numbers, is split.
-PART_TURNS = 256
+#: Turn numbers that a part spans. A part with over twice as many messages, by repeated or missing numbers, is cut into slices of so many.
+PART_TURNS = 2048
+ORDER = ["conv_id", "part", "turn", "speaker", "content"]
 
 
 def in_parts(messages: DataFrame) -> DataFrame:
@@ -26,14 +28,32 @@ def in_parts(messages: DataFrame) -> DataFrame:
     parts = messages.withColumn("part", F.coalesce(F.floor(F.col("turn") / PART_TURNS), F.lit(2**62)))
     large = (
         parts.groupBy("conv_id", "part").count().where(F.col("count") > 2 * PART_TURNS)
-        .select(F.col("conv_id").alias("c"), F.col("part").alias("p"), F.ceil(F.col("count") / PART_TURNS).alias("slices"))
+        .select(F.col("conv_id").alias("c"), F.col("part").alias("p"))
     )
-    mixed = F.xxhash64("turn", "speaker", "content")
-    return (
-        parts.join(large, parts["conv_id"].eqNullSafe(large["c"]) & (parts["part"] == large["p"]), "left")
-        .withColumn("slice", F.when(F.col("slices").isNull(), 0).otherwise(F.pmod(mixed, F.col("slices"))))
-        .drop("c", "p", "slices")
+    same = parts["conv_id"].eqNullSafe(large["c"]) & (parts["part"] == large["p"])
+    return parts.join(large, same, "left_anti").withColumn("slice", F.lit(0).cast("long")).union(in_slices(parts.join(large, same, "left_semi")))
+
+
+def in_slices(parts: DataFrame) -> DataFrame:
+    """Add ``slice``: each ``PART_TURNS`` messages of a part, in order, have the same number.
+
+    All messages are sorted in ranges, a task each. How many messages of a part
+    lie in earlier ranges is counted per range, so no task holds a whole part.
+    """
+    rows = kept(parts.repartitionByRange(*ORDER).sortWithinPartitions(*ORDER).withColumn("place", F.monotonically_increasing_id()))
+    rows = rows.withColumn("range", F.shiftright("place", 33))
+    ranges = rows.groupBy("conv_id", "part", "range").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("conv_id", "part").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranges.select(
+        F.col("conv_id").alias("c"), F.col("part").alias("p"), F.col("range").alias("r"), (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first")).alias("shift")
     )
+    same = rows["conv_id"].eqNullSafe(ranges["c"]) & (rows["part"] == ranges["p"]) & (rows["range"] == ranges["r"])
+    return rows.join(ranges, same).select(*parts.columns, F.floor((F.col("place") + F.col("shift")) / PART_TURNS).alias("slice"))
+
+
+def unmarked(text: Column) -> Column:
+    """``text`` with its chat marks broken up by a space."""
+    return F.regexp_replace(text, r"<\|(im_start|im_end)\|>", "<| $1 |>")
 
 
 def rendered(messages: Column, speaker: Column) -> Column:
@@ -44,7 +64,7 @@ def rendered(messages: Column, speaker: Column) -> Column:
 
     def piece(m: Column) -> Column:
         own = F.coalesce(m["speaker"] == speaker, F.lit(False))
-        name = F.when(own, "assistant").when(m["speaker"] == SYSTEM, SYSTEM).otherwise(F.concat(F.lit("user"), F.coalesce(F.concat(F.lit(" name="), m["speaker"]), F.lit(""))))
+        name = F.when(own, "assistant").when(m["speaker"] == SYSTEM, SYSTEM).otherwise(F.concat(F.lit("user"), F.coalesce(F.concat(F.lit(" name="), unmarked(F.regexp_replace(m["speaker"], r"\s+", " "))), F.lit(""))))
         return F.struct(F.concat(F.lit(OPEN), name, F.lit("\n")).alias("head"), F.concat(m["content"], F.lit(CLOSE)).alias("body"), own.alias("own"))
 
     def step(done: Column, p: Column) -> Column:
@@ -67,23 +87,25 @@ def perspectives(
     """One row per conversation, speaker and part: ``conv_id, speaker, part, slice, n_messages, text, masks``.
 
     Messages follow their turn number; equal numbers are ordered by speaker and
-    text, and messages without one come last. Repeated rows stay. A null text
+    text, and messages without one come last. Repeated rows stay. A dialogue comes
+    whole up to ``PART_TURNS`` turns. Longer ones come in parts, each with
+    neighbouring messages and for the speakers who speak in it. A null text
     is an empty message. A null speaker is a user without a name and has no
     perspective, nor has the system, so a conversation of system messages only
-    gives no row. A chat mark inside a message is broken up by a space, so that
-    no text can open a turn. Columns that aren't named don't matter.
+    gives no row. A chat mark inside a message or a name is broken up by a space,
+    and a name is kept on one line, so neither can open a turn. Columns that
+    aren't named don't matter.
     """
-    content = F.regexp_replace(F.coalesce(F.col(text_col), F.lit("")), r"<\|(im_start|im_end)\|>", "<| $1 |>")
     messages = turns.select(
-        F.col(conv_col).alias("conv_id"), F.col(turn_col).alias("turn"), F.col(speaker_col).alias("speaker"), content.alias("content")
+        F.col(conv_col).alias("conv_id"), F.col(turn_col).alias("turn"), F.col(speaker_col).alias("speaker"), unmarked(F.coalesce(F.col(text_col), F.lit(""))).alias("content")
     )
-    speakers = messages.where(F.col("speaker") != SYSTEM).select(F.col("conv_id").alias("c"), F.col("speaker").alias("own")).distinct()
     ordered = F.array_sort(F.collect_list(F.struct(F.coalesce("turn", F.lit(2**62)).alias("turn"), "speaker", "content")))
     parts = in_parts(messages).groupBy("conv_id", "part", "slice").agg(ordered.alias("messages"))
+    speakers = F.array_distinct(F.filter(F.col("messages.speaker"), lambda s: s.isNotNull() & (s != SYSTEM)))
     return (
-        parts.join(speakers, parts["conv_id"].eqNullSafe(speakers["c"]))
-        .withColumn("view", rendered(F.col("messages"), F.col("own")))
-        .select("conv_id", F.col("own").alias("speaker"), "part", "slice", F.size("messages").alias("n_messages"), "view.text", "view.masks")
+        parts.withColumn("speaker", F.explode(speakers))
+        .withColumn("view", rendered(F.col("messages"), F.col("speaker")))
+        .select("conv_id", "speaker", "part", "slice", F.size("messages").alias("n_messages"), "view.text", "view.masks")
     )
 
 
