@@ -32,10 +32,10 @@ from dockstat.sources.tables import read_table
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 #: Encoded words that a worker keeps, characters of text encoded together, bytes merged by one queue, and pairs looked up together.
-CACHED_WORDS, TEXT_BLOCK, MERGE_BLOCK, RANK_BLOCK = 150_000, 1 << 23, 1 << 20, 1 << 16
+CACHED_WORDS, TEXT_BLOCK, MERGE_BLOCK, RANK_BLOCK = 300_000, 6 << 20, 1 << 20, 1 << 16
 WORD_BITS = 256
-#: A space with white space or an end of the text beside it.
-WIDE_SPACE = re.compile(r" (?:\s|\Z)"), re.compile(r"[^\S ] |\A ")
+#: White space other than a space and a line feed.
+RARE_SPACE = re.compile(r"[^\S \n]")
 NO_RANK = np.iinfo(np.int32).max
 
 
@@ -182,18 +182,21 @@ class Codec:
         A space between two other characters always opens a piece, so a text that
         has no other spaces is looked up by the words that they open.
         """
-        if len(self.words) > CACHED_WORDS:
-            self.words.clear()
         # Cut twice, as all words of many texts at a time would fill the memory.
         words: set[str] = set()
         for text in texts:
             words.update(self.cut(text))
+        if len(self.words) > CACHED_WORDS:
+            # Words that come again now are likely to do so later.
+            self.words = {word: self.words[word] for word in words & self.words.keys()}
         if missing := words - self.words.keys():
             self.learn(missing)
         return [b"".join(map(self.words.__getitem__, self.cut(text))) for text in texts]
 
     def cut(self, text: str) -> list[str]:
-        if "\0" in text or any(wide.search(text) for wide in WIDE_SPACE):
+        # A space next to other white space, or at an end of the text, may not open a piece.
+        wide = "  " in text or " \n" in text or "\n " in text or text[:1] == " " or text[-1:] == " "
+        if wide or "\0" in text or RARE_SPACE.search(text):
             return self.split(text)
         return text.replace(" ", "\0 ").split("\0")
 
