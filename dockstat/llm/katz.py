@@ -32,7 +32,7 @@ from dockstat.llm.packing import mixed, owner, pack, slices, unpack
 from dockstat.sources.tables import read_table
 
 #: Bytes of text in a block.
-BLOCK = 12 << 20
+BLOCK = 16 << 20
 #: Counts up to this are discounted.
 DISCOUNTED = 5
 #: A context with over this share of all tokens is spread over partitions. There can be 1000 at most.
@@ -104,14 +104,14 @@ class Block:
         return values
 
     def pairs(self, totals: np.ndarray, numbers: np.ndarray, parts: int, frequent: float) -> tuple[np.ndarray, ...]:
-        """Distinct pairs ``(context, word)`` in order of their partition; that partition; the pair of each token."""
+        """Distinct pairs ``(context, word)`` in order of their partition and the context's number; that partition; the pair of each token."""
         context = np.roll(self.tokens, 1)
         context[np.append(0, np.cumsum(self.sizes)[:-1])] = 0
         pairs, of_token = np.unique(context.astype(np.int64) << 32 | self.tokens, return_inverse=True)
         context, word = pairs >> 32, pairs & 0xFFFFFFFF
         spread = np.where(totals[context] > frequent, mixed(numbers[word].astype(np.uint64) + np.uint64(1)), np.uint64(0))
         own = owner(mixed(numbers[context].astype(np.uint64)) ^ spread, parts)
-        order = np.argsort(own, kind="stable")
+        order = np.lexsort((numbers[context], own))
         place = np.empty(len(order), np.int64)
         place[order] = np.arange(len(order))
         return context[order], word[order], own[order], place[of_token]
@@ -175,7 +175,7 @@ def count_pairs(blocks: DataFrame, answers: DataFrame, parts: int, frequent: flo
         counts = np.bincount(of_token[block.trains], minlength=len(context)).astype(np.int32)
         return pa.Table.from_pylist([
             {
-                "part": part, "block": row["block"], "contexts": pack(numbers[context[at]]), "words": pack(numbers[word[at]]),
+                "part": part, "block": row["block"], "contexts": pack(np.diff(numbers[context[at]], prepend=0)), "words": pack(numbers[word[at]]),
                 "counts": pack(counts[at]), "totals": pack(totals[word[at]]), "often": pack(totals[context[at]] > frequent),
             }
             for part, at in slices(own, parts)
@@ -186,7 +186,8 @@ def count_pairs(blocks: DataFrame, answers: DataFrame, parts: int, frequent: flo
     def answer(asked: pa.Table) -> pa.Table:
         meta = asked.select(["part", "block"]).to_pylist()
         column = lambda name, kind: [unpack(x.as_py(), kind) for x in asked[name]]
-        contexts = column("contexts", np.int64)
+        # Contexts come in ascending order, as differences, which are small.
+        contexts = [np.cumsum(steps) for steps in column("contexts", np.int64)]
         cuts = np.cumsum([len(c) for c in contexts])[:-1]
         names, context = np.unique(np.concatenate(contexts), return_inverse=True)
         del contexts
