@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dockstat.functions.labels import label
+from dockstat.functions.labels import label, labels_from_key
 from dockstat.operators.metrics import counter_rate, error_ratio, evaluation_bounds
 
 ALERT_COLUMNS = ["ts", "labels", "state", "active_since"]
@@ -72,14 +72,14 @@ def alert_api_down(samples: DataFrame, hold_seconds: int = 300, range_seconds: i
     """Critical: no feed API calls or any API errors over the range, held for ``hold``.
 
     The series are the label sets whose call rate is 0, plus those whose
-    error rate is positive (an ``or`` of two series sets: left ones, then
-    right ones without a left match).
+    error rate is positive. Both counters' rates come from one pass, and one
+    aggregate merges label sets that meet both conditions.
     """
     calls, errors = "api_calls_total", "api_errors_total"
     rates = counter_rate(samples, range_seconds, step_seconds, metrics=[calls, errors], bounds=evaluation_bounds(samples))
-    left = rates.filter((F.col("metric") == calls) & (F.col("rate") == 0)).select("ts", "labels", "_k")
-    right = rates.filter((F.col("metric") == errors) & (F.col("rate") > 0)).select("ts", "labels", "_k")
-    return alert_states(series_or(left, right), hold_seconds, step_seconds)
+    down = ((F.col("metric") == calls) & (F.col("rate") == 0)) | ((F.col("metric") == errors) & (F.col("rate") > 0))
+    series = rates.filter(down).select("ts", "_k").distinct().withColumn("labels", labels_from_key(F.col("_k")))
+    return alert_states(series, hold_seconds, step_seconds)
 
 
 # The four alerts with their severities, in dashboard order.

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockstat.functions.timeutil import SECONDS_PER_HOUR, to_epoch_seconds, ts_lit
-from dockstat.sources.feeds import validate_feed
+from dockstat.sources.feeds import feed_kind, validate_feed
 from dockstat.sources.messages import distinct_messages, null_count_messages
 
 REPORT_SCHEMA = "check string, observed bigint, threshold bigint, severity string, passed boolean"
@@ -81,11 +81,13 @@ def check_feeds_nonempty(snapshots: DataFrame, as_of) -> DataFrame:
     """Error if the latest status or information fetch up to ``as_of`` yields no station record.
 
     Rows yielded per document are counted with the same explode the ingest
-    job uses; documents sharing the latest fetch time take the largest count.
+    job uses; documents sharing the latest fetch time take the largest count. Only
+    these are parsed: the latest times are found first, without reading bodies.
     """
     end = to_epoch_seconds(as_of)
-    docs = snapshots.filter(F.col("fetched_at") <= F.lit(end))
-    yielded = _yield_counts(validate_feed(docs))
+    docs = snapshots.filter(F.col("fetched_at") <= F.lit(end)).withColumn("_kind", feed_kind(F.col("url")))
+    latest = docs.groupBy("_kind").agg(F.max("fetched_at").alias("fetched_at"))
+    yielded = _yield_counts(validate_feed(docs.join(F.broadcast(latest), ["_kind", "fetched_at"], "left_semi")))
     agg = yielded.agg(
         F.max(F.when(F.col("kind") == "status", F.struct("fetched_at", "n"))).alias("s"),
         F.max(F.when(F.col("kind") == "information", F.struct("fetched_at", "n"))).alias("i"),

@@ -44,9 +44,9 @@ def write_partitioned(spark: SparkSession, df: DataFrame, label: str, partition_
     return path, read_back(spark, path, df.columns, schema or df.schema)
 
 
-def write_whole(spark: SparkSession, df: DataFrame, label: str, sort_cols=None, schema=None) -> tuple[str, DataFrame]:
-    """Write ``df`` as one complete table in a fresh folder and read it back."""
-    path = replace_table(df, new_work_dir(spark, label), list(sort_cols) if sort_cols else None)
+def write_whole(spark: SparkSession, df: DataFrame, label: str, sort_cols=None, schema=None, root: str | None = None) -> tuple[str, DataFrame]:
+    """Replace the table ``label`` under ``root`` as a whole, or write it to a fresh folder, and read it back."""
+    path = replace_table(df, f"{root}/{label}" if root else new_work_dir(spark, label), list(sort_cols) if sort_cols else None)
     return path, read_back(spark, path, df.columns, schema or df.schema)
 
 

@@ -74,24 +74,24 @@ def estimated_rotations_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return sequences.estimated_rotations(facts(spark, data_dir))
 
 
-def build_dim_stations_job(spark: SparkSession, data_dir: str, built_at=END_OF_DATA) -> DataFrame:
-    """Build the type 2 station dimension and replace the stored dimension table."""
-    _, out = write_whole(spark, dimension(spark, data_dir, built_at), "dim_stations", ["station_id", "valid_from"])
+def build_dim_stations_job(spark: SparkSession, data_dir: str, built_at=END_OF_DATA, root: str | None = None) -> DataFrame:
+    """Build the type 2 station dimension and replace the one stored under ``root``, if that is given."""
+    _, out = write_whole(spark, dimension(spark, data_dir, built_at), "dim_stations", ["station_id", "valid_from"], root=root)
     return out
 
 
-def station_summary_job(spark: SparkSession, data_dir: str, as_of=END_OF_DATA, days: int = 30) -> DataFrame:
+def station_summary_job(spark: SparkSession, data_dir: str, as_of=END_OF_DATA, days: int = 30, root: str | None = None) -> DataFrame:
     """Rebuild the per-station KPI summary over the last ``days`` days and replace it whole.
 
     The raw scan is bounded by the window's report times, which Parquet
-    pushes down. The summary goes to a new folder that replaces the old
-    one only once complete, so readers never see it half written.
+    pushes down. Under ``root``, the summary goes to a new folder that replaces
+    the old one only once complete, so readers never see it half written.
     """
     start, end = day_window(as_of, days)
     fact = status_to_fact(reported_between(raw_status(spark, data_dir), start, end))
     current = D.current_stations(dimension(spark, data_dir))
     summary = A.station_summary(fact, current, as_of, days)
-    _, out = write_whole(spark, summary, "agg_station_summary", ["station_id"])
+    _, out = write_whole(spark, summary, "agg_station_summary", ["station_id"], root=root)
     return out
 
 

@@ -72,6 +72,11 @@ def parse_documents(snapshots: DataFrame) -> DataFrame:
     return snapshots.withColumn("_top", top).withColumn("_stations", F.col("_top.data.stations"))
 
 
+def feed_kind(url: Column) -> Column:
+    """Which feed a document belongs to: ``status`` or ``information``."""
+    return F.when(url.contains("station_status"), "status").otherwise("information")
+
+
 def validate_feed(snapshots: DataFrame) -> DataFrame:
     """Classify every document as accepted or rejected, with the first reason that applies.
 
@@ -93,7 +98,7 @@ def validate_feed(snapshots: DataFrame) -> DataFrame:
     accepted = reason.isNull()
     return p.select(
         "url",
-        F.when(F.col("url").contains("station_status"), "status").otherwise("information").alias("kind"),
+        feed_kind(F.col("url")).alias("kind"),
         "http_status",
         "fetched_at",
         accepted.alias("accepted"),

@@ -12,9 +12,9 @@ from dockstat.operators import aggregates as A
 from dockstat.operators.facts import status_to_fact
 from dockstat.plans import warehouse as W
 from dockstat.plans.ingest import load_raw_status_from_messages_job
-from dockstat.plans.layers import rebuild_from_raw_job
+from dockstat.plans.layers import build_dim_stations_job, rebuild_from_raw_job
 from dockstat.sources import messages as M
-from dockstat.sources.tables import read_table
+from dockstat.sources.tables import current_version, read_table
 from dockstat.streaming import facts as SF
 from dockstat.streaming import ingest as SI
 from dockstat.streaming.runner import read_stream
@@ -172,3 +172,13 @@ def test_every_table_answers_sql_also_after_publishing_again(spark, data_root):
     assert found["agg_hourly_stats"][0] == A.HOURLY_COLUMNS and found["agg_daily_stats"][0] == A.DAILY_COLUMNS
     assert found["v_raw_status_count_by_day"] == (["date", "nb_lignes", "nb_stations_distinctes"], None)
     assert spark.sql("SELECT sum(nb_lignes) FROM default.v_raw_status_count_by_day").first()[0] == raw.count()
+
+
+def test_a_replaced_dimension_keeps_readers_supplied(spark, tmp_dir, data_root):
+    folder, stored = f"{data_root}/sf0.001", f"{tmp_dir}/dim_stations"
+    versions = []
+    for built_at in ("2024-03-10", "2024-03-11"):
+        build_dim_stations_job(spark, folder, built_at, root=tmp_dir)
+        versions.append(current_version(spark, stored))
+        assert {str(row[0]) for row in spark.read.parquet(versions[-1]).select("updated_at").distinct().collect()} == {f"{built_at} 00:00:00"}
+    assert versions[0] != versions[1] and spark.read.parquet(versions[0]).count() > 0
