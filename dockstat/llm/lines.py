@@ -113,10 +113,11 @@ def kept_text(text: Column, runs: Column) -> Column:
 
 
 def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with repeated lines cut out of their texts; other columns and rows stay."""
-    bitmaps = repeated_lines(docs, id_col, text_col).select(F.col(id_col).alias("_line_id"), F.col("keep_runs").alias("_runs"))
-    joined = docs.join(bitmaps, docs[id_col] == bitmaps["_line_id"], "left")
-    return joined.withColumn(text_col, kept_text(docs[text_col], F.col("_runs"))).drop("_line_id", "_runs")
+    """``docs`` with repeated lines cut out of their texts; other columns, whatever their names, and rows stay."""
+    bitmaps = repeated_lines(docs, id_col, text_col).select(F.col(id_col).alias("id"), F.col("keep_runs").alias("runs"))
+    joined = docs.select(F.struct("*").alias("row")).join(bitmaps, F.col(f"row.{id_col}") == F.col("id"), "left")
+    text = kept_text(F.col(f"row.{text_col}"), F.col("runs")).alias(text_col)
+    return joined.select(*(text if c == text_col else F.col(f"row.`{c}`") for c in docs.columns))
 
 
 def line_dedup_digests(spark: SparkSession, data_dir: str) -> DataFrame:

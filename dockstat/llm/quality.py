@@ -109,16 +109,19 @@ def judged(docs: DataFrame, text_col: str = "text", language: str = "lang", sour
 
     The base rule drops texts of under ten words, and those in which over a
     fifth of the words lie in repeated windows. The others stay if no measure
-    is over the limit of their group.
+    is over the limit of their group. Columns named as a result are replaced,
+    others stay. Repeated rows count as often, texts are read whole however long,
+    null and empty ones fail the base rule, and an empty table gives no rows.
     """
-    rows = kept(measured(docs, text_col).drop(text_col))
+    results = [f"max_{m}" for m in MEASURES]
+    rows = kept(measured(docs, text_col).drop(text_col, "base_failed", "kept", *results))
     within = reduce(lambda a, b: a & b, (F.col(m) <= F.col(f"max_{m}") for m in MEASURES))
     bounds = limits(rows, language, source)
     return (
         rows.join(bounds, rows[language].eqNullSafe(bounds["_language"]) & rows[source].eqNullSafe(bounds["_source"]))
+        .select(*(rows[c] for c in rows.columns), *(bounds[c] for c in results))
         .withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")))
         .withColumn("kept", ~F.col("base_failed") & within)
-        .drop("_language", "_source")
     )
 
 

@@ -39,3 +39,21 @@ def test_one_row_of_each_group_stays_with_repeated_and_null_ids(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
     found = corpus_pipeline.one_of_each_group(spark, docs, "").collect()
     assert sorted(map(tuple, found), key=lambda row: row[1]) == sorted([(1, texts[0]), (None, texts[1]), (4, texts[2])], key=lambda row: row[1])
+
+
+def test_lines_are_cut_row_by_row_with_repeated_and_null_ids(spark):
+    # Made-up texts: one line is in all of them.
+    shared = "this line stands in every one of them"
+    rows = [(i, f"{shared}\nonly in number {n}", None) for n, i in enumerate([1, 1, None, None, 2])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long").repartition(2)
+    texts = [row["text"] for row in corpus_pipeline.unrepeated_lines(spark, docs, "").collect()]
+    assert sorted(text.split("\n")[-1] for text in texts) == [f"only in number {n}" for n in range(5)]
+    assert sum(shared in text for text in texts) == 1
+
+
+def test_all_stages_run_over_stored_documents(spark, data_root):
+    found = corpus_pipeline.run(spark, f"{data_root}/sf0.001")
+    stored = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
+    assert found.columns == [*stored.columns, "token_ids"]
+    assert 0.5 * stored.count() < found.count() < stored.count() and found.where("size(token_ids) = 0").isEmpty()
+    assert found.select("doc_id").distinct().count() == found.count()

@@ -202,3 +202,10 @@ def test_without_usable_labels_every_document_stays(docs):
     for labels in ([], [(-1, "clean"), (-2, "toxic")]):
         found = mixing.mixed(docs, docs.sparkSession.createDataFrame(labels, "doc_id long, domain string"))
         assert found.count() == len(TEXTS) and found.where("rate != 1 OR copies != 1").isEmpty()
+
+
+def test_clashing_columns_stay(docs):
+    taken = ["_runs", "runs", "row", "id", "_source", "_found", "found", "max_word_length"]
+    odd = docs.withColumns({c: F.lit("own") for c in taken})
+    for found, replaced in ((lines.without_repeated_lines(odd), set()), (quality.judged(odd), {"max_word_length"}), (language.identified(odd), set())):
+        assert found.where(" OR ".join(f"`{c}` != 'own'" for c in taken if c not in replaced)).isEmpty() and found.count() == len(TEXTS)
