@@ -59,16 +59,15 @@ def spectra(texts: pa.Array) -> Iterator[np.ndarray]:
 
 def in_pieces(texts: pa.Array, matrix: np.ndarray) -> np.ndarray:
     """The product of every text with ``matrix``: the mean over its pieces, by their length."""
-    whole = [text.as_py() or "" for text in texts]
-    if not whole:
-        return np.zeros((0, matrix.shape[1]), np.float32)
-    pieces = [text[at : at + PIECE] for text in whole for at in range(0, max(len(text), 1), PIECE)]
-    found = np.concatenate([unit_rows(rows) @ matrix for rows in spectra(pa.array(pieces, pa.string()))])
-    if len(pieces) == len(whole):
-        return found
-    starts = np.cumsum([0, *(-(-max(len(text), 1) // PIECE) for text in whole[:-1])])
-    weight = np.array([max(len(piece), 1) for piece in pieces], np.float32)[:, None]
-    return np.add.reduceat(found * weight, starts) / np.add.reduceat(weight, starts)
+    means = [np.zeros((0, matrix.shape[1]), np.float32)]
+    for first in range(0, len(texts), BATCH):
+        whole = [text.as_py() or "" for text in texts[first : first + BATCH]]
+        pieces = [text[at : at + PIECE] for text in whole for at in range(0, max(len(text), 1), PIECE)]
+        found = np.concatenate([unit_rows(rows) @ matrix for rows in spectra(pa.array(pieces, pa.string()))])
+        starts = np.cumsum([0, *(-(-max(len(text), 1) // PIECE) for text in whole[:-1])])
+        weight = np.array([max(len(piece), 1) for piece in pieces], np.float32)[:, None]
+        means.append(np.add.reduceat(found * weight, starts) / np.add.reduceat(weight, starts))
+    return np.concatenate(means)
 
 
 def unit_rows(rows: np.ndarray) -> np.ndarray:
@@ -146,7 +145,8 @@ def identified(docs: DataFrame, train: Column | None = None, text: str = "text",
         )
 
     others = [F.col(f"`{c}`") for c in docs.columns if c not in ("lang_pred", "score", "familiarity")]
-    return docs.select(F.struct(*others).alias("row"), predict(F.col(text)).alias("found")).select("row.*", "found.*")
+    free = "_" + max(docs.columns, key=len)
+    return docs.withColumn(free, predict(F.col(text))).select(*others, f"{free}.*")
 
 
 def held_out(key: str = "doc_id") -> Column:
