@@ -22,8 +22,8 @@ def raw_rows(spark, rows):
 
 def test_hand_worked_facts(spark):
     rows = [
-        ("123", 5, '[{"mechanical":3},{"ebike":2}]', 15, 1, 1, 1, T0),
-        ("456", 0, '[{"mechanical":0},{"ebike":0}]', 20, 1, 1, 0, T0),
+        ("mix", 7, '[{"mechanical":1},{"ebike":6}]', 21, 1, 1, 1, T0),
+        ("shut", 0, '[{"mechanical":0},{"ebike":0}]', 13, 1, 1, 0, T0),
         ("off", 0, "[]", 0, 0, 1, 1, T0),
         ("p20", 16, "[]", 4, 1, 1, 1, T0),
         ("u20", 17, "[]", 3, 1, 1, 1, T0),
@@ -31,8 +31,8 @@ def test_hand_worked_facts(spark):
     ]
     got = {r["station_id"]: r for r in status_to_fact(raw_rows(spark, rows)).collect()}
     expect = {
-        "123": (20, 0.25, 0.75, 0, 0, 0, 1),
-        "456": (20, 0.0, 1.0, 1, 0, 0, 0),
+        "mix": (28, 0.25, 0.75, 0, 0, 0, 1),
+        "shut": (13, 0.0, 1.0, 1, 0, 0, 0),
         "off": (0, 0.0, 0.0, 1, 1, 0, 1),
         "p20": (20, 0.8, 0.2, 0, 0, 0, 1),
         "u20": (20, 0.85, 0.15, 0, 0, 1, 1),
@@ -44,8 +44,8 @@ def test_hand_worked_facts(spark):
         assert r["occupancy_rate"] == pytest.approx(occ)
         assert r["availability_rate"] == pytest.approx(avail)
         assert (r["is_empty"], r["is_full"], r["is_critical"], r["is_operational"]) == (empty, full, critical, operational)
-    r = got["123"]
-    assert (r["num_bikes_mechanical"], r["num_bikes_electric"]) == (3, 2)
+    r = got["mix"]
+    assert (r["num_bikes_mechanical"], r["num_bikes_electric"]) == (1, 6)
     assert (r["hour"], r["day_of_week"], r["is_weekend"]) == (22, 2, 0)
     assert r["measurement_date"] == dt.date(2023, 11, 14)
 

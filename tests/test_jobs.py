@@ -68,7 +68,7 @@ def test_preview_rows_are_real_rows(spark, small):
     table = read_table(spark, small, "raw_station_status")
     rows = reports.preview_rows_job(spark, small, n=7).collect()
     assert len(rows) == 7
-    assert table.join(spark.createDataFrame(rows, table.schema), table.columns, "left_semi").count() >= 1
+    assert table.join(spark.createDataFrame(rows, table.schema), table.columns, "left_semi").distinct().count() == len(set(rows))
     assert len(reports.preview_rows_job(spark, small, n=10**9).collect()) == table.count()
 
 
