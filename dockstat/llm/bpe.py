@@ -32,7 +32,7 @@ from dockstat.sources.tables import read_table
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 #: Encoded words that a worker keeps, characters of text encoded together, bytes merged by one queue, and pairs looked up together.
-CACHED_WORDS, TEXT_BLOCK, MERGE_BLOCK, RANK_BLOCK = 300_000, 6 << 20, 1 << 20, 1 << 16
+CACHED_WORDS, TEXT_BLOCK, MERGE_BLOCK, RANK_BLOCK = 150_000, 2 << 20, 1 << 20, 1 << 16
 WORD_BITS = 256
 #: White space other than a space and a line feed.
 RARE_SPACE = re.compile(r"[^\S \n]")
@@ -231,7 +231,9 @@ def encode(docs: DataFrame, vocabulary: str | None = None, text_col: str = "text
                 block, size = [], 0
         rows += own.encode(block)
         ends = np.cumsum([0, *(len(row) // 4 for row in rows)])
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(rows), np.int32)))
+        flat = b"".join(rows)
+        rows.clear()
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(flat, np.int32)))
 
     return docs.withColumn(ids_col, ids(F.col(text_col)))
 
