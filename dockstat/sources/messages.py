@@ -178,13 +178,13 @@ def _decoded(messages: DataFrame, topic: str, schema: str) -> DataFrame:
     return v.filter(F.col("_v.station_id").isNotNull() & (F.col("_v.station_id") != ""))
 
 
-def to_raw_status(messages: DataFrame) -> DataFrame:
+def to_raw_status(messages: DataFrame, keep=()) -> DataFrame:
     """Raw status rows from status-topic messages (already de-duplicated by message identity).
 
     Missing or NULL fields take defaults: counts and flags 0, types ``'[]'``,
     ``last_reported`` and ``api_last_updated`` 0, ``ingestion_timestamp`` the
     message time in whole seconds. A types list becomes JSON text; a types
-    string passes unchanged.
+    string passes unchanged. Message columns in ``keep`` come last.
     """
     v = _decoded(messages, STATUS_TOPIC, STATUS_VALUE)
     ingest = F.coalesce(_int_text(F.col("_v.ingestion_timestamp")), _message_seconds(F.col("timestamp")))
@@ -201,6 +201,7 @@ def to_raw_status(messages: DataFrame) -> DataFrame:
         F.coalesce(_int_text(F.col("_v.api_last_updated")), F.lit(0).cast("long")).alias("api_last_updated"),
         utc_date(ingest).alias("ingestion_date"),
         F.lit("").alias("raw_message"),
+        *keep,
     )
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import time
 import uuid
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -143,6 +144,17 @@ def replace_partitions(df: DataFrame, path: str, partition_col: str, sort_cols:
     )
 
 
+def clear_partition(spark: SparkSession, path: str, partition_col: str, day: int) -> None:
+    """Leave a date partition of a table without rows, if it exists; ``day`` counts from 1970.
+
+    :func:`replace_partitions` can't do that, as it replaces only dates that have rows.
+    """
+    folder = f"{path.rstrip('/')}/{partition_col}={date(1970, 1, 1) + timedelta(day)}"
+    if path_exists(spark, folder):
+        stored = spark.read.parquet(folder)
+        spark.createDataFrame([], stored.schema).write.mode("overwrite").parquet(folder)
+
+
 def drop_partitions(spark: SparkSession, path: str, partition_col: str, values) -> list[str]:
     """Delete the folders ``path/partition_col=value`` of a partitioned table; return those removed.
 
