@@ -2,7 +2,8 @@
 
 Every text gets a few measures. Quantile sketches of each measure are built
 per language and source; as they merge, the same sketches also describe a
-whole language, which stands in for groups too small to judge by themselves.
+whole language. A group's quartiles are drawn towards those of its language, the
+more so the fewer documents it has.
 A limit lies beyond the upper quartile by a multiple of the spread, so an even
 group loses nothing, however its level differs from other groups. Texts are
 then joined with the limits of their group.
@@ -22,8 +23,8 @@ from dockstat.sources.tables import read_table
 WINDOW_WORDS = 5
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS, MAX_REPEAT_PERCENT = 10, 20
-#: A group needs this many documents for limits of its own.
-MIN_GROUP = 200
+#: The language counts as much as so many documents of the group.
+LANGUAGE_WEIGHT = 200
 #: Spreads between the upper quartile and the limit.
 FENCE = 4.0
 #: Measures, and the least spread that each is given. Most texts repeat nothing, so the last two set the limits on repeats:
@@ -96,8 +97,8 @@ def limits(rows: DataFrame, language: str = "lang", source: str = "source") -> D
     whole = own.groupBy(F.col(language).alias("_language")).agg(*(F.kll_merge_agg_double(m).alias(f"_{m}") for m in MEASURES))
 
     def limit(measure: str, floor: float) -> Column:
-        sketch = F.when(F.col("n") >= MIN_GROUP, F.col(measure)).otherwise(F.col(f"_{measure}"))
-        low, high = quantile(sketch, F.lit(0.25)), quantile(sketch, F.lit(0.75))
+        own_share = F.col("n") / (F.col("n") + LANGUAGE_WEIGHT)
+        low, high = (own_share * quantile(measure, F.lit(q)) + (1 - own_share) * quantile(f"_{measure}", F.lit(q)) for q in (0.25, 0.75))
         return (high + FENCE * F.greatest(high - low, F.lit(floor))).alias(f"max_{measure}")
 
     joined = own.join(whole, own[language].eqNullSafe(whole["_language"]))

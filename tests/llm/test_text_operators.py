@@ -105,6 +105,19 @@ def test_repeats_below_the_base_rule_are_judged_by_the_group(spark):
     assert found.where("base_failed").isEmpty()
 
 
+def test_limits_of_a_source_move_from_its_language_to_its_own_as_it_grows(spark):
+    # Made-up texts: words of one source have 4 to 6 letters, those of the other 8 to 12.
+    def limit(n):
+        text = lambda i, letters: " ".join(["x" * letters] * 12)
+        rows = [(i, text(i, 4 + i % 3), "en", "short") for i in range(3000)] + [(-i, text(i, 8 + 2 * (i % 3)), "en", "long") for i in range(1, n + 1)]
+        bounds = quality.limits(quality.measured(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")))
+        return {row["_source"]: row["max_word_length"] for row in bounds.collect()}
+
+    few, some, many = (limit(n) for n in (3, 150, 900))
+    assert few["long"] < some["long"] < many["long"]
+    assert few["short"] == pytest.approx(some["short"]) and few["long"] == pytest.approx(few["short"], rel=0.1)
+
+
 def test_merkle_trees_test_equality_and_locate_edits(spark):
     pairs = [("a. b\nc\nd", "a. b\nc\nd"), ("a. b\nc\nd", "a. b\nX\nd"), (None, ""), ("one", "two"), ("a b", "a\nb")]
     trees = spark.createDataFrame(pairs, "a string, b string").select(merkle.tree(F.col("a")).alias("a"), merkle.tree(F.col("b")).alias("b"))
