@@ -17,6 +17,8 @@ from dockstat.sources.tables import new_work_dir, read_table
 #: Texts that reach neither limit are in none of the known languages. Of held-out texts in known ones, 99.8 % score more
 #: than the first; sentences in five others got 0.34 to 0.51. Texts of a few words often score as little, but reach the second.
 MIN_LANGUAGE_SCORE, MIN_FAMILIARITY = 0.55, 0.11
+#: Shares of tokens by domain. Toxic text isn't wanted at all; its weight is what the classifier's doubts about ordinary text add up to.
+TARGETS = {"clean": 0.938, "poor": 0.06, "toxic": 0.002}
 
 
 def numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -68,7 +70,7 @@ def target_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
     Rows with one id, or without any, stay or go together.
     """
-    mix = mixing.mixed(docs, mixing.domain_labels(read_table(spark, data_dir, "labels")), whole="clean").where("copies > 0")
+    mix = mixing.mixed(docs, mixing.domain_labels(read_table(spark, data_dir, "labels")), TARGETS, whole="clean").where("copies > 0")
     return docs.join(mix.select(F.col("doc_id").alias("_taken")), docs["doc_id"].eqNullSafe(F.col("_taken")), "left_semi")
 
 
