@@ -276,14 +276,14 @@ def latency_quantiles(
     grouped = rates.filter(le_num.isNotNull()).groupBy("ts", without_label(F.col("_k"), "le").alias("_g")).agg(
         F.array_sort(F.collect_list(F.struct(le_num.alias("le"), F.col("rate").alias("r")))).alias("_b")
     )
-    inf_rate = F.element_at(F.filter("_b", lambda x: x["le"] == float("inf")), 1)["r"]
+    inf_rate = F.try_element_at(F.filter("_b", lambda x: x["le"] == float("inf")), F.lit(1))["r"]
     finite = F.filter("_b", lambda x: x["le"] != float("inf"))
-    top_finite = F.element_at(finite, -1)["le"]
+    top_finite = F.try_element_at(finite, F.lit(-1))["le"]
     out = []
     for q in qs:
         rank = inf_rate * float(q)
-        b = F.element_at(F.filter("_b", lambda x: x["r"] >= rank), 1)
-        below = F.element_at(F.filter("_b", lambda x: x["le"] < b["le"]), -1)
+        b = F.try_element_at(F.filter("_b", lambda x: x["r"] >= rank), F.lit(1))
+        below = F.try_element_at(F.filter("_b", lambda x: x["le"] < b["le"]), F.lit(-1))
         lower = F.coalesce(below["le"], F.lit(0.0))
         prev_r = F.coalesce(below["r"], F.lit(0.0))
         inside = lower + (b["le"] - lower) * (rank - prev_r) / (b["r"] - prev_r)

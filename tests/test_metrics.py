@@ -58,6 +58,19 @@ def test_histogram_quantile_example(spark):
     assert got[0.95] == pytest.approx(0.46875)
 
 
+def test_quantile_in_lowest_bucket_and_without_finite_buckets(spark):
+    rows = []
+    for endpoint, le, per_step in [("e", "0.1", 8), ("e", "0.25", 10), ("e", "+Inf", 10), ("bare", "+Inf", 10)]:
+        lab = {"endpoint": endpoint, "le": le}
+        for i in range(31):
+            rows.append((BASE + dt.timedelta(seconds=10 * i), "api_response_seconds_bucket", lab, float(per_step * i)))
+    q = Me.latency_quantiles(spark.createDataFrame(rows, METRIC_SAMPLES), range_seconds=300, step_seconds=300)
+    t = BASE + dt.timedelta(seconds=300)
+    got = {(r["labels"]["endpoint"], r["quantile"]): r["seconds"] for r in q.filter(F.col("ts") == F.lit(t)).collect()}
+    assert got["e", 0.5] == pytest.approx(0.0625)
+    assert got["bare", 0.5] is None
+
+
 def test_quantile_in_inf_bucket_and_no_observations(spark):
     rows = []
     for le, per_step in [("0.1", 0), ("0.5", 1), ("+Inf", 5)]:
