@@ -131,7 +131,7 @@ DAY_MICROS = 86400 * MICROS
 
 
 def with_previous_sample(pts: DataFrame, reach_us: int) -> DataFrame:
-    """Add each sample's predecessor in its series (``_pu`` time, ``_pv`` value) when within ``reach_us``.
+    """Add each sample's predecessor in its series (``_pu`` time, ``_pv`` value) when within ``reach_us``, and the next one's time (``_nu``).
 
     Samples are ordered by time, then value. The window runs per series and
     UTC day, so one busy series never gathers all its samples in one task.
@@ -151,6 +151,7 @@ def with_previous_sample(pts: DataFrame, reach_us: int) -> DataFrame:
     return (
         spread.withColumn("_pu", F.lag("_u").over(w))
         .withColumn("_pv", F.lag("value").over(w))
+        .withColumn("_nu", F.lead("_u").over(w))
         .filter(~F.col("ghost"))
         .drop("d", "ghost")
     )
@@ -188,6 +189,9 @@ def counter_rate(
         "metric", "_k", "_u", "value",
         F.col("_pu"),
         F.when(F.col("value") < F.col("_pv"), F.col("_pv")).otherwise(F.lit(0.0)).alias("_reset"),
+        # Of samples with equal times, the smallest can come first in a range and the largest last.
+        F.when(F.col("_pu").isNull() | (F.col("_pu") < F.col("_u")), F.col("_u")).alias("_opens"),
+        F.when(F.col("_nu").isNull() | (F.col("_nu") > F.col("_u")), F.col("_u")).alias("_closes"),
     )
     first_t = F.greatest(F.col("_u"), lo_all)
     last_t = F.least(F.col("_u") + rng, hi_all)
@@ -197,20 +201,23 @@ def counter_rate(
         "*", F.explode(F.sequence(t_lo, t_hi, F.lit(step).cast("long"))).alias("_t")
     )
     in_range_reset = F.when(F.col("_pu") >= F.col("_t") - rng, F.col("_reset")).otherwise(F.lit(0.0))
+    # Plain numbers as aggregates let Spark hash the fanned-out rows; for structs it would have to sort them.
     agg = fan.groupBy("metric", "_k", "_t").agg(
         F.count(F.lit(1)).alias("_n"),
-        F.min(F.struct("_u", "value")).alias("_first"),
-        F.max(F.struct("_u", "value")).alias("_last"),
+        F.min("_u").alias("_first_u"),
+        F.min_by("value", "_opens").alias("_first_v"),
+        F.max("_u").alias("_last_u"),
+        F.max_by("value", "_closes").alias("_last_v"),
         F.sum(in_range_reset).alias("_resets"),
     ).filter(F.col("_n") >= 2)
-    first_v = F.col("_first.value")
-    increase = F.col("_last.value") - first_v + F.col("_resets")
-    sampled = (F.col("_last._u") - F.col("_first._u")) / MICROS
+    first_v = F.col("_first_v")
+    increase = F.col("_last_v") - first_v + F.col("_resets")
+    sampled = (F.col("_last_u") - F.col("_first_u")) / MICROS
     avg = sampled / (F.col("_n") - 1)
-    start0 = (F.col("_first._u") - (F.col("_t") - rng)) / MICROS
+    start0 = (F.col("_first_u") - (F.col("_t") - rng)) / MICROS
     to_zero = sampled * first_v / increase
     start = F.when((increase > 0) & (first_v >= 0) & (to_zero < start0), to_zero).otherwise(start0)
-    end = (F.col("_t") - F.col("_last._u")) / MICROS
+    end = (F.col("_t") - F.col("_last_u")) / MICROS
     extended = (
         sampled
         + F.when(start < avg * 1.1, start).otherwise(avg / 2)

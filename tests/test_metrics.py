@@ -43,6 +43,12 @@ def test_rate_needs_two_samples_and_repeats_count_once(spark):
     assert Me.counter_rate(s, range_seconds=60, step_seconds=15).count() == 0
 
 
+def test_rate_of_samples_with_equal_times(spark):
+    # The smallest value at the first time and the largest at the last one are the ends: 10 to 70 in a minute.
+    s = samples(spark, "x_total", [12, 40, 60], step=30).unionByName(samples(spark, "x_total", [10, 45, 70], step=30))
+    assert rate_at(Me.counter_rate(s, range_seconds=60, step_seconds=60), 60) == pytest.approx(1.0)
+
+
 def test_histogram_quantile_example(spark):
     # Cumulative bucket counts grow linearly, so the 300 s rates keep the ratio 2 : 6 : 10 : 10.
     rows = []

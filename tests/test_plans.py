@@ -58,6 +58,11 @@ def test_batch_jobs_run_without_python(spark, small, job):
         assert node not in text
 
 
+@pytest.mark.parametrize("job", [monitoring.counter_rate_job, monitoring.alert_api_down_job])
+def test_rates_hash_samples_instead_of_sorting_their_copies(spark, small, job):
+    assert "SortAggregate" not in plan_text(job(spark, small))
+
+
 def test_chunked_sequence_needs_one_large_exchange(spark, small):
     text = plan_text(reports.net_flow_job(spark, small))
     exchanges = [line for line in text.splitlines() if line.startswith("Arguments: hashpartitioning")]
