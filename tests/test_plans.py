@@ -6,7 +6,9 @@ import os
 
 import pytest
 
+from dockstat.operators.facts import dedup_readings
 from dockstat.plans import checks, layers, monitoring, reports
+from dockstat.plans.common import facts
 
 
 def plan_text(df) -> str:
@@ -63,6 +65,13 @@ def test_rates_hash_samples_instead_of_sorting_their_copies(spark, small, job):
     assert "SortAggregate" not in plan_text(job(spark, small))
 
 
+def test_readings_are_dealt_out_before_repeats_are_sorted(spark, small):
+    text = plan_text(dedup_readings(facts(spark, small)))
+    tree = text[:text.index("\n\n")].splitlines()
+    depth = {node: [i for i, line in enumerate(tree) if node in line] for node in ("SortAggregate", "Exchange")}
+    assert len(depth["Exchange"]) == 1 and max(depth["SortAggregate"]) < depth["Exchange"][0]
+
+
 def test_chunked_sequence_needs_one_large_exchange(spark, small):
     text = plan_text(reports.net_flow_job(spark, small))
     exchanges = [line for line in text.splitlines() if line.startswith("Arguments: hashpartitioning")]
