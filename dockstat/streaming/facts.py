@@ -20,9 +20,11 @@ def start_fact_stream(raw_stream: DataFrame, out_path: str, checkpoint: str, tri
     """Derive facts as raw rows arrive and append them, partitioned by ``measurement_date``.
 
     No watermark: late rows are never dropped. The file sink's commit log
-    makes the output exactly-once across restarts.
+    makes the output exactly-once across restarts. The sink sorts each task's
+    rows by date, so rows are dealt out by time first: tasks stay small however
+    large the input's files are, and each writes few dates.
     """
-    facts = Fa.status_to_fact(raw_stream)
+    facts = Fa.status_to_fact(raw_stream.repartitionByRange("last_reported", "ingestion_timestamp", "station_id"))
     writer = facts.writeStream.format("parquet").option("path", out_path).partitionBy("measurement_date").outputMode("append")
     return run(writer, checkpoint, trigger)
 
