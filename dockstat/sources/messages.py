@@ -127,8 +127,10 @@ def encode_messages(rows: DataFrame, topic: str, fields: list[str], list_fields=
 
 
 def message_text(messages: DataFrame) -> DataFrame:
-    """Add ``_text`` (the value as a string) and ``_decoded`` (valid UTF-8 holding one JSON object)."""
+    """Add ``_text`` (the value as a string) and, unless it is there, ``_decoded`` (valid UTF-8 holding one JSON object)."""
     text = F.col("value").cast("string")
+    if "_decoded" in messages.columns:
+        return messages.withColumn("_text", text)
     return messages.withColumn("_text", text).withColumn(
         "_decoded", F.coalesce(F.is_valid_utf8(text) & C.is_json_object(text), F.lit(False))
     )

@@ -83,7 +83,8 @@ def start_warehouse_stream(messages_stream: DataFrame, root: str, checkpoint: st
 def load_batch(batch: DataFrame, batch_id: int, root: str, topics, derive: Callable[[DataFrame, int], None] | None = None) -> None:
     """Load a micro-batch's new messages into the raw tables; ``derive`` takes the status rows to further tables."""
     loaded_path = os.path.join(root, LOADED)
-    batch = unloaded(batch, loaded_path, batch_id).persist()
+    # Kept with the verdict on each value, which every table below needs.
+    batch = M.message_text(unloaded(batch, loaded_path, batch_id)).drop("_text").persist()
     try:
         bad = []
         for topic, convert, table in (

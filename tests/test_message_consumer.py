@@ -5,6 +5,7 @@ import os
 
 import pytest
 
+from dockstat import schemas
 from dockstat.sources import messages as M
 from dockstat.streaming import ingest
 
@@ -49,3 +50,17 @@ def test_hourly_stream_takes_thousands_of_hours_in_one_batch(spark, tmp_dir):
     rows.coalesce(1).write.parquet(source)
     facts.start_hourly_stream(spark.readStream.schema(rows.schema).parquet(source), partials, hourly, os.path.join(tmp_dir, "checkpoint"))
     assert spark.read.parquet(hourly).count() == 600
+
+
+def test_a_batch_checks_each_value_once(spark, tmp_dir, monkeypatch):
+    checks, check = [], M.C.is_json_object
+    monkeypatch.setattr(M.C, "is_json_object", lambda text: checks.append(text) or check(text))
+    # Made-up messages: one station's status, and one value cut off in the middle.
+    values = [b'{"station_id":"a","num_bikes_available":3}', b'{"station_id":"b"']
+    at = dt.datetime(2024, 3, 8, 12, tzinfo=dt.timezone.utc)
+    rows = [{"topic": M.STATUS_TOPIC, "partition": 0, "offset": i, "key": b"k", "value": v, "timestamp": at} for i, v in enumerate(values)]
+    batch = spark.createDataFrame([tuple(r[c] for c in schemas.FEED_MESSAGES.fieldNames()) for r in rows], schemas.FEED_MESSAGES)
+    ingest.load_batch(batch, 0, tmp_dir, M.LOADED_TOPICS)
+    assert len(checks) == 1
+    assert [r["station_id"] for r in ingest.read_loaded(spark, tmp_dir, "raw_station_status").collect()] == ["a"]
+    assert [r["reason"] for r in spark.read.parquet(os.path.join(tmp_dir, "quarantine")).collect()] == ["not_json_object"]
